@@ -3,22 +3,25 @@
 Smoothing is a recurrence, ``s = (1 - alpha) * s + alpha * x`` in log order per
 device, so no built-in window aggregate computes it. To keep a device that sends
 a third of all rows from landing in one task, each device's series is cut into
-segments by offset range (``seq // SEGMENT_SPAN``), which bound a group's size:
-
-1. Each (device, segment) group is scanned in pandas (Arrow batches). Per row it
-   yields the smoothed value from a natural start, the value from a zero start,
-   and the count of non-null inputs so far.
-2. One row per segment (its end state) goes to a small per-device pass that
-   chains segments in order and yields the state entering each segment.
-3. A join on (device, segment) applies it:
-   ``s = natural`` when nothing came before, else ``(1 - alpha)^count * s_in + zero_start``.
-
-The battery projection needs each row's number within its device series; it is
-the segment's base count plus the row's rank inside the segment, from the same passes.
+segments by offset range (``seq // SEGMENT_SPAN``), and the work runs in three passes:
+
+1. Rows are hash-partitioned by (device, segment) and sorted within partitions.
+   A vectorized pandas scan (``mapInPandas``, one Arrow batch at a time, carrying
+   state across batch boundaries) yields per row: its rank in the segment, the
+   smoothed value from the segment's own first value (``nat``), the count of
+   non-null inputs so far (``cnt``) and that first value (``first``).
+2. One summary row per segment is chained in order per device (a small table,
+   one row per segment) into the state entering each segment.
+3. A join on (device, segment) applies it. Since the recurrence is affine,
+   ``s = (1 - alpha)^cnt * (s_in - first) + nat``; rows before any value keep ``s_in``.
+
+The battery projection needs each row's number within its device series: the
+segment's base count plus the row's rank in the segment, from the same passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
 
 import numpy as np
@@ -37,6 +40,7 @@ BATTERY_DROP = Decimal("0.017")
 # Offsets per segment: a segment holds at most this many rows per log partition.
 SEGMENT_SPAN = 1 << 16
 
+_KEY = ["system_id", "seg"]
 _ORDER = ["seq", "partition", "topic"]
 
 
@@ -44,30 +48,55 @@ def _scan_schema() -> str:
     cols = ["topic string", "partition int", "seq long", "system_id string", "seg long", "rank long",
             "battery_level int"]
     for m in MEASUREMENTS:
-        cols += [f"{m}_nat double", f"{m}_zero double", f"{m}_cnt long"]
+        cols += [f"{m}_nat double", f"{m}_cnt long", f"{m}_first double"]
     return ", ".join(cols)
 
 
-def _ewm(x: np.ndarray, alpha: float) -> np.ndarray:
-    """Smoothed values from the first non-null input; nulls keep the previous value."""
-    return pd.Series(x, dtype="float64").ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
-
-
 def _segment_scan(alpha: float):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_ORDER, kind="mergesort").reset_index(drop=True)
-        out = pdf[["topic", "partition", "seq", "system_id", "seg", "battery_level"]].copy()
-        out.insert(5, "rank", np.arange(1, len(pdf) + 1, dtype="int64"))
-        for m in MEASUREMENTS:
-            x = pdf[m].to_numpy(dtype="float64", na_value=np.nan)
-            cnt = np.cumsum(~np.isnan(x)).astype("int64")
-            nat = _ewm(x, alpha)
-            nat[cnt == 0] = np.nan
-            zero = _ewm(np.concatenate([[0.0], x]), alpha)[1:]
-            out[f"{m}_nat"] = nat
-            out[f"{m}_zero"] = zero
-            out[f"{m}_cnt"] = cnt
-        return out
+    """Scan sorted rows; segments may continue from one Arrow batch into the next."""
+    decay = 1.0 - alpha
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None  # (key, rank, {m: (nat, cnt, first)}) of the last row seen
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            key = list(zip(pdf["system_id"], pdf["seg"]))
+            starts = np.ones(len(pdf), dtype=bool)
+            starts[1:] = [a != b for a, b in zip(key[1:], key[:-1])]
+            group = np.cumsum(starts)
+            cont = carry is not None and key[0] == carry[0]
+            head = group == 1
+            out = pdf[["topic", "partition", "seq", "system_id", "seg", "battery_level"]].copy()
+            rank = pd.Series(1, index=pdf.index).groupby(group).cumsum().to_numpy()
+            if cont:
+                rank[head] += carry[1]
+            out.insert(5, "rank", rank.astype("int64"))
+            ends = {}
+            for m in MEASUREMENTS:
+                x = pdf[m].astype("float64")
+                valid = x.notna()
+                cnt = valid.groupby(group).cumsum().to_numpy().astype("int64")
+                nat = x.groupby(group, sort=False).ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
+                nat = nat.reset_index(level=0, drop=True).reindex(pdf.index).to_numpy()
+                first = x.groupby(group).transform("first").to_numpy()
+                nat = np.where(cnt > 0, nat, np.nan)
+                first = np.where(cnt > 0, first, np.nan)
+                if cont:
+                    p_nat, p_cnt, p_first = carry[2][m]
+                    if p_cnt > 0:
+                        # The segment began in an earlier batch: fold the carried state in.
+                        local = cnt[head]
+                        nat[head] = np.where(local > 0, decay ** local * (p_nat - first[head]) + nat[head], p_nat)
+                        first[head] = p_first
+                    cnt[head] += p_cnt
+                out[f"{m}_nat"] = nat
+                out[f"{m}_cnt"] = cnt
+                out[f"{m}_first"] = first
+                ends[m] = (nat[-1], int(cnt[-1]), first[-1])
+            carry = (key[-1], int(rank[-1]), ends)
+            yield out
 
     return scan
 
@@ -79,78 +108,83 @@ def _chain_schema() -> str:
 
 
 def _chain_segments(alpha: float):
+    """Walk segment summaries in (device, segment) order, carrying each device's state."""
     decay = 1.0 - alpha
+    names = ["system_id", "seg", "n", "bat_rank", "bat_level"] + [
+        f"{m}_{c}" for m in MEASUREMENTS for c in ("nat", "cnt", "first")]
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seg", kind="mergesort").reset_index(drop=True)
-        n = len(pdf)
-        base = np.zeros(n, dtype="int64")
-        ins = {m: np.full(n, np.nan) for m in MEASUREMENTS}
-        state = {m: np.nan for m in MEASUREMENTS}
-        k0 = None
-        b0 = None
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        device = None
+        state: dict = {}
         total = 0
-        for i in range(n):
-            row = pdf.iloc[i]
-            base[i] = total
-            for m in MEASUREMENTS:
-                ins[m][i] = state[m]
-                s = state[m]
-                if np.isnan(s):
-                    state[m] = row[f"{m}_nat"]
-                else:
-                    state[m] = decay ** int(row[f"{m}_cnt"]) * s + row[f"{m}_zero"]
-            if k0 is None and not pd.isna(row["bat_rank"]):
-                k0 = total + int(row["bat_rank"])
-                b0 = int(row["bat_level"])
-            total += int(row["n"])
-        out = pd.DataFrame({"system_id": pdf["system_id"], "seg": pdf["seg"], "base": base})
-        out["k0"] = pd.array([k0] * n, dtype="Int64")
-        out["b0"] = pd.array([b0] * n, dtype="Int32")
-        for m in MEASUREMENTS:
-            out[f"{m}_in"] = ins[m]
-        return out
+        k0 = b0 = None
+        rows: list = []
+
+        def flush():
+            for r in rows:
+                r[3], r[4] = k0, b0
+            out = pd.DataFrame(rows, columns=["system_id", "seg", "base", "k0", "b0",
+                                              *[f"{m}_in" for m in MEASUREMENTS]])
+            out["k0"] = out["k0"].astype("Int64")
+            out["b0"] = out["b0"].astype("Int32")
+            return out
+
+        for pdf in batches:
+            for t in pdf[names].itertuples(index=False, name=None):
+                rec = dict(zip(names, t))
+                if rec["system_id"] != device:
+                    if rows:
+                        yield flush()
+                    device, state, total, k0, b0, rows = rec["system_id"], {m: None for m in MEASUREMENTS}, 0, None, None, []
+                rows.append([device, rec["seg"], total, None, None, *[state[m] for m in MEASUREMENTS]])
+                for m in MEASUREMENTS:
+                    cnt, nat, first = rec[f"{m}_cnt"], rec[f"{m}_nat"], rec[f"{m}_first"]
+                    if cnt and cnt > 0:
+                        state[m] = nat if state[m] is None else decay ** cnt * (state[m] - first) + nat
+                if k0 is None and rec["bat_rank"] is not None and not pd.isna(rec["bat_rank"]):
+                    k0, b0 = total + int(rec["bat_rank"]), int(rec["bat_level"])
+                total += int(rec["n"])
+        if rows:
+            yield flush()
 
     return chain
 
 
-def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP) -> DataFrame:
+def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
+                 segment_span: int = SEGMENT_SPAN) -> DataFrame:
     """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``."""
     rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *MEASUREMENTS).withColumn(
-        "seg", F.floor(F.col("seq") / F.lit(SEGMENT_SPAN)).cast("long")
+        "seg", F.floor(F.col("seq") / F.lit(segment_span)).cast("long")
     )
-    scanned = rows.groupBy("system_id", "seg").applyInPandas(_segment_scan(alpha), _scan_schema())
+    ordered = rows.repartition(*_KEY).sortWithinPartitions(*_KEY, *_ORDER)
+    scanned = ordered.mapInPandas(_segment_scan(alpha), _scan_schema())
 
-    last = F.struct(*[F.col(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_zero", f"{m}_cnt")])
+    last = F.struct(*[F.col(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_cnt", f"{m}_first")])
     first_bat = F.min(F.when(F.col("battery_level").isNotNull(), F.struct(F.col("rank"), F.col("battery_level"))))
-    summary = scanned.groupBy("system_id", "seg").agg(
+    summary = scanned.groupBy(*_KEY).agg(
         F.max("rank").alias("n"), F.max_by(last, F.col("rank")).alias("_end"), first_bat.alias("_bat")
     ).select(
-        "system_id", "seg", "n",
-        *[F.col("_end")[c].alias(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_zero", f"{m}_cnt")],
+        *_KEY, "n",
+        *[F.col("_end")[c].alias(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_cnt", f"{m}_first")],
         F.col("_bat")["rank"].alias("bat_rank"), F.col("_bat")["battery_level"].alias("bat_level"),
     )
-    chained = summary.groupBy("system_id").applyInPandas(_chain_segments(alpha), _chain_schema())
+    chained = (summary.repartition("system_id").sortWithinPartitions(*_KEY)
+               .mapInPandas(_chain_segments(alpha), _chain_schema()))
 
-    joined = scanned.join(chained, ["system_id", "seg"], "inner")
+    joined = scanned.join(chained, _KEY, "inner")
     decay = F.lit(1.0 - alpha)
     smoothed = [
-        F.when(F.col(f"{m}_in").isNull() | F.isnan(F.col(f"{m}_in")), F.col(f"{m}_nat"))
-        .otherwise(F.pow(decay, F.col(f"{m}_cnt")) * F.col(f"{m}_in") + F.col(f"{m}_zero"))
+        F.when(F.col(f"{m}_in").isNull(), F.col(f"{m}_nat"))
+        .when(F.col(f"{m}_cnt") == 0, F.col(f"{m}_in"))
+        .otherwise(F.pow(decay, F.col(f"{m}_cnt")) * (F.col(f"{m}_in") - F.col(f"{m}_first")) + F.col(f"{m}_nat"))
         .alias(m)
         for m in MEASUREMENTS
     ]
     k = F.col("base") + F.col("rank")
     drop = F.lit(rate).cast("decimal(10,3)") * (k - F.col("k0")).cast("decimal(20,0)")
     expected = F.when(k >= F.col("k0"), (F.col("b0").cast("decimal(20,3)") - drop).cast("decimal(20,3)"))
-    out = joined.select("topic", "partition", "seq", "system_id", "battery_level", *smoothed,
-                        expected.alias("expected_battery"))
-    # Arrow carries missing doubles as NaN; measurements parsed from decimals are never NaN.
-    return out.select(
-        "topic", "partition", "seq", "system_id", "battery_level",
-        *[F.when(~F.isnan(F.col(m)), F.col(m)).alias(m) for m in MEASUREMENTS],
-        "expected_battery",
-    )
+    return joined.select("topic", "partition", "seq", "system_id", "battery_level", *smoothed,
+                         expected.alias("expected_battery"))
 
 
 def smooth_readings(typed: DataFrame, alpha: float = ALPHA) -> DataFrame:
