@@ -56,7 +56,9 @@ def single_object_shape(text: Column) -> Column:
         F.lit(0),
         lambda acc, c: F.when(acc < 0, acc).when(c.isin("{", "["), acc + 1).when(c == "", acc).otherwise(acc - 1),
     )
-    return shape & (depth == 0)
+    # A flat object (the usual reading) has no inner brackets and skips the per-character fold.
+    closes_at_end = F.when(inner == "", F.lit(True)).otherwise(depth == 0)
+    return shape & closes_at_end
 
 
 def parse_json_object(text: Column, schema: T.StructType = READING_PARSE_SCHEMA) -> Column:

@@ -14,7 +14,7 @@ from tagflow.functions.binary import first_byte, latin1_text, reversed_hex_id, u
 from tagflow.functions.json_text import json_object
 from tagflow.functions.units import with_unit
 from tagflow.functions.uuids import normalize_uuid
-from tagflow.operators.joins import bounded_broadcast
+from tagflow.operators.layout import bounded_broadcast
 from tagflow.operators.readings import latest_per_key
 from tagflow.schemas import BOARD_FIELDS, MEASUREMENTS, READING_FIELDS
 

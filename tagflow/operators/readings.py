@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.json_reading import json_string_field_test, with_reading_verdict
 from tagflow.functions.units import battery_value, measurement_value
+from tagflow.operators.layout import keep_where, spread_for_cpu
 from tagflow.schemas import MEASUREMENTS, READING_FIELDS
 from tagflow.sources.log import log_dedup
 
@@ -24,7 +25,7 @@ def judge_readings(log: DataFrame) -> DataFrame:
     'extra_field' (any other key). A repeated key counts once and keeps its
     last value; empty strings and numbers are valid.
     """
-    return with_reading_verdict(log, "value")
+    return with_reading_verdict(spread_for_cpu(log), "value")
 
 
 def validate_readings(log: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def validate_readings(log: DataFrame) -> DataFrame:
 
 def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejects) of judged messages."""
-    return judged.filter(F.col("is_valid")), judged.filter(~F.col("is_valid"))
+    flagged = judged.withColumn("_reject", ~F.col("is_valid"))
+    return keep_where(judged, "is_valid"), keep_where(flagged, "_reject").drop("_reject")
 
 
 def parse_readings(log: DataFrame) -> DataFrame:
@@ -50,15 +52,16 @@ def reading_reject_counts(log: DataFrame) -> DataFrame:
     Only rejects are shuffled for the distinct count, and the count itself is a
     two-phase aggregate on the small (topic, reason) key.
     """
-    judged = judge_readings(log.select(*POSITION, "value"))
-    rejects = judged.filter(F.col("reason").isNotNull()).select(*POSITION, "reason")
+    judged = judge_readings(log.select(*POSITION, "value")).select(
+        *POSITION, "reason", F.col("reason").isNotNull().alias("_reject"))
+    rejects = keep_where(judged, "_reject").select(*POSITION, "reason")
     return rejects.dropDuplicates(POSITION).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
 def valid_readings(log: DataFrame) -> DataFrame:
     """Valid messages, one per log position, as ``topic, partition, seq`` and the seven fields."""
     judged = judge_readings(log_dedup(log.select(*POSITION, "value")))
-    return judged.filter(F.col("is_valid")).select(
+    return keep_where(judged, "is_valid").select(
         "topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS
     )
 
@@ -102,7 +105,7 @@ def latest_readings(log: DataFrame) -> DataFrame:
     Newest is the highest offset, ties going to the higher partition and then
     the later topic name. Copies need no dedup here: they tie exactly.
     """
-    judged = judge_readings(log.select(*POSITION, "value")).filter(F.col("is_valid"))
+    judged = keep_where(judge_readings(log.select(*POSITION, "value")), "is_valid")
     rows = judged.select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
     latest = latest_per_key(rows, "system_id", RECENCY, READING_FIELDS + ["seq"])
     return latest.select(*READING_FIELDS, "seq")
@@ -116,4 +119,4 @@ def storable_messages(log: DataFrame) -> DataFrame:
     """
     judged = judge_readings(log.select(*POSITION, "value"))
     ok = F.col("parsed") & json_string_field_test(F.col("payload"), "system_id")
-    return judged.filter(ok).select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
+    return keep_where(judged.withColumn("_store", ok), "_store").select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)

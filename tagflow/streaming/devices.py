@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagflow.operators import devices
-from tagflow.operators.joins import bounded_broadcast
+from tagflow.operators.layout import bounded_broadcast
 from tagflow.schemas import READ_SCHEMA, READING_FIELDS
 from tagflow.shipping import ship_by_value
 from tagflow.sources import sinks
