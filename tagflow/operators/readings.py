@@ -55,7 +55,7 @@ def reading_reject_counts(log: DataFrame) -> DataFrame:
     judged = judge_readings(log.select(*POSITION, "value")).select(
         *POSITION, "reason", F.col("reason").isNotNull().alias("_reject"))
     rejects = keep_where(judged, "_reject").select(*POSITION, "reason")
-    return rejects.dropDuplicates(POSITION).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return rejects.distinct().groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
 def valid_readings(log: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def validated_reading_ingest(spark: SparkSession, log_path: str, store: DataFram
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        judged = readings.judge_readings(batch.select(*POSITION, "value").dropDuplicates(POSITION)).persist()
+        judged = readings.judge_readings(batch.select(*POSITION, "value").distinct()).persist()
         try:
             rejects = judged.filter(~F.col("is_valid")).select(*POSITION, "reason", "payload")
             sinks.write_batch(rejects, quarantine_dir, batch_id)
@@ -88,7 +88,7 @@ def validated_reading_ingest(spark: SparkSession, log_path: str, store: DataFram
 
 def quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Quarantined rejects, one row per log position."""
-    return sinks.read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA).dropDuplicates(POSITION)
+    return sinks.read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA).distinct()
 
 
 _SMOOTH_STATE = "last_seq long, last_partition int, last_topic string, " + ", ".join(
