@@ -150,9 +150,27 @@ def _chain_segments(alpha: float):
     return chain
 
 
-def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
-                 segment_span: int = SEGMENT_SPAN) -> DataFrame:
-    """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``."""
+# Per-device state carried between runs: the last position processed, the
+# number of rows so far, the first reported battery level and its row number,
+# and the four smoothed values.
+SERIES_STATE_SCHEMA = ("system_id string, last_seq long, last_partition int, last_topic string, rows long, "
+                       "k0 long, b0 int, " + ", ".join(f"s_{m} double" for m in MEASUREMENTS))
+
+
+def _state_as_segment(state: DataFrame) -> DataFrame:
+    """Carried state as a pseudo-segment (seg = -1) that the chain pass starts from."""
+    return state.select(
+        "system_id", F.lit(-1).cast("long").alias("seg"), F.col("rows").alias("n"),
+        *[c for m in MEASUREMENTS for c in (
+            F.col(f"s_{m}").alias(f"{m}_nat"),
+            F.when(F.col(f"s_{m}").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias(f"{m}_cnt"),
+            F.col(f"s_{m}").alias(f"{m}_first"))],
+        F.col("k0").alias("bat_rank"), F.col("b0").alias("bat_level"),
+    )
+
+
+def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, segment_span: int,
+                  initial: DataFrame | None = None) -> DataFrame:
     rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *MEASUREMENTS).withColumn(
         "seg", F.floor(F.col("seq") / F.lit(segment_span)).cast("long")
     )
@@ -168,6 +186,9 @@ def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY
         *[F.col("_end")[c].alias(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_cnt", f"{m}_first")],
         F.col("_bat")["rank"].alias("bat_rank"), F.col("_bat")["battery_level"].alias("bat_level"),
     )
+    if initial is not None:
+        summary = summary.unionByName(_state_as_segment(initial.join(summary.select("system_id").distinct(),
+                                                                     "system_id", "left_semi")))
     chained = (summary.repartition("system_id").sortWithinPartitions(*_KEY)
                .mapInPandas(_chain_segments(alpha), _chain_schema()))
 
@@ -184,7 +205,34 @@ def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY
     drop = F.lit(rate).cast("decimal(10,3)") * (k - F.col("k0")).cast("decimal(20,0)")
     expected = F.when(k >= F.col("k0"), (F.col("b0").cast("decimal(20,3)") - drop).cast("decimal(20,3)"))
     return joined.select("topic", "partition", "seq", "system_id", "battery_level", *smoothed,
-                         expected.alias("expected_battery"))
+                         expected.alias("expected_battery"), k.alias("_k"), "k0", "b0")
+
+
+def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
+                 segment_span: int = SEGMENT_SPAN) -> DataFrame:
+    """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``."""
+    return _series_frame(typed, alpha, rate, segment_span).drop("_k", "k0", "b0")
+
+
+def series_step(typed: DataFrame, state: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
+                segment_span: int = SEGMENT_SPAN) -> tuple[DataFrame, DataFrame]:
+    """Continue each device's series with new rows: (rows, new state).
+
+    Rows at or before a device's last processed position (copies, replays)
+    are skipped. The new state holds every device of ``state`` and of the new rows.
+    """
+    seen = state.select("system_id", F.struct("last_seq", "last_partition", "last_topic").alias("_last"))
+    fresh = typed.join(seen, "system_id", "left").filter(
+        F.col("_last").isNull() | (F.struct("seq", "partition", "topic") > F.col("_last"))).drop("_last")
+    frame = _series_frame(fresh, alpha, rate, segment_span, initial=state)
+    rows = frame.drop("_k", "k0", "b0")
+    ends = latest_per_key(frame, "system_id", RECENCY,
+                          ["system_id", "seq", "partition", "topic", "_k", "k0", "b0", *MEASUREMENTS]).select(
+        "system_id", F.col("seq").alias("last_seq"), F.col("partition").alias("last_partition"),
+        F.col("topic").alias("last_topic"), F.col("_k").alias("rows"), "k0", "b0",
+        *[F.col(m).alias(f"s_{m}") for m in MEASUREMENTS])
+    kept = state.join(ends.select("system_id"), "system_id", "left_anti")
+    return rows, kept.unionByName(ends)
 
 
 def smooth_readings(typed: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tagflow.operators import board, readings
+from tagflow.operators import board, readings, series
 from tagflow.operators.archive import ARCHIVE_SCHEMA, archive_documents, new_documents
-from tagflow.functions.units import measurement_value
 from tagflow.operators.series import ALPHA
 from tagflow.plans.store import commit_merge, refresh_board_export, seed_table
 from tagflow.schemas import MEASUREMENTS
-from tagflow.shipping import ship_by_value
 from tagflow.sources import sinks
 from tagflow.sources.log import topic_source
-from tagflow.sources.store import snapshot_scan
+from tagflow.sources.store import is_committed, newest_version, snapshot_scan, write_version
 from tagflow.streaming.runner import with_trigger
 
-ship_by_value(__name__)
-
 POSITION = ["topic", "partition", "offset"]
 QUARANTINE_SCHEMA = "topic string, partition int, offset long, reason string, payload string"
 
@@ -91,72 +84,49 @@ def quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return sinks.read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA).distinct()
 
 
-_SMOOTH_STATE = "last_seq long, last_partition int, last_topic string, " + ", ".join(
-    f"s_{m} double" for m in MEASUREMENTS
-)
 SMOOTH_OUTPUT = "topic string, partition int, seq long, system_id string, " + ", ".join(
     f"{m} double" for m in MEASUREMENTS
 )
 
 
-def _smooth_with_state(alpha: float):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(["seq", "partition", "topic"]).sort_values(
-            ["seq", "partition", "topic"], kind="mergesort").reset_index(drop=True)
-        prev = state.get if state.exists else None
-        if prev is not None:
-            last = (prev[0], prev[1], prev[2])
-            newer = [(s, p, t) > last for s, p, t in zip(pdf["seq"], pdf["partition"], pdf["topic"])]
-            pdf = pdf[np.array(newer, dtype=bool)].reset_index(drop=True)
-        if pdf.empty:
-            return
-        out = pdf[["topic", "partition", "seq", "system_id"]].copy()
-        ends = []
-        for i, m in enumerate(MEASUREMENTS):
-            x = pdf[m].to_numpy(dtype="float64", na_value=np.nan)
-            s0 = prev[3 + i] if prev is not None and prev[3 + i] is not None else np.nan
-            seeded = np.concatenate([[s0], x])
-            y = pd.Series(seeded).ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()[1:]
-            if np.isnan(s0):
-                y[np.cumsum(~np.isnan(x)) == 0] = np.nan
-            out[m] = y
-            ends.append(None if np.isnan(y[-1]) else float(y[-1]))
-        tail = pdf.iloc[-1]
-        state.update((int(tail["seq"]), int(tail["partition"]), str(tail["topic"]), *ends))
-        yield out
-
-    return step
-
-
-def smoothed_stream(stream: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Per-device smoothing carried across micro-batches in state.
-
-    Valid messages are typed, grouped by device per batch, sorted by position,
-    and smoothed from the device's last state. Positions at or before the last
-    one processed (copies, replays) are skipped, so the result does not depend on
-    how the stream is cut into batches.
-    """
-    judged = readings.judge_readings(stream.select(*POSITION, "value")).filter(F.col("is_valid"))
-    rows = judged.select("topic", "partition", F.col("offset").alias("seq"), "system_id",
-                         *[measurement_value(F.col(m), m).alias(m) for m in MEASUREMENTS])
-    return rows.groupBy("system_id").applyInPandasWithState(
-        _smooth_with_state(alpha), SMOOTH_OUTPUT, _SMOOTH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def stream_smooth_readings(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str,
                            topics: Iterable[str] | None = None, trigger: str | None = None,
-                           alpha: float = ALPHA, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append smoothed rows to a Parquet table as messages stream in (exactly once through the file sink)."""
+                           alpha: float = ALPHA, max_files_per_trigger: int | None = None,
+                           state_dir: str | None = None) -> StreamingQuery:
+    """Smooth each device's measurements as messages stream in, carrying state across batches.
+
+    Each micro-batch runs the same segmented, vectorized smoothing as the batch
+    job, seeded from the newest committed version of a per-device state table
+    (last position, rows so far, last smoothed values). It appends its rows to
+    ``out_dir`` and commits the next state version, both under the batch id, so
+    a replayed batch writes nothing new. Rows at or before a device's last
+    processed position (copies, replays) are skipped, so the result does not
+    depend on how the stream is cut into batches.
+    """
+    state_dir = state_dir or f"{out_dir.rstrip('/')}_state"
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    writer = (smoothed_stream(stream, alpha).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id in sinks.committed_batch_ids(session, out_dir) and is_committed(session, state_dir, batch_id + 1):
+            return
+        newest = newest_version(session, state_dir)
+        state = (session.read.schema(series.SERIES_STATE_SCHEMA).parquet(newest[1]) if newest
+                 else session.createDataFrame([], series.SERIES_STATE_SCHEMA))
+        typed = readings.typed_readings(batch).persist()
+        try:
+            rows, new_state = series.series_step(typed, state, alpha)
+            sinks.write_batch(rows.select(*[c.split()[0] for c in SMOOTH_OUTPUT.split(", ")]), out_dir, batch_id)
+            write_version(new_state, state_dir, batch_id + 1)
+        finally:
+            typed.unpersist()
+
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
 def smoothed_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SMOOTH_OUTPUT).parquet(out_dir)
+    return sinks.read_batches(spark, out_dir, SMOOTH_OUTPUT)
 
 
 def raw_message_archive(spark: SparkSession, log_path: str, archive_dir: str, checkpoint: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,9 +32,11 @@ def _drop_files(src: str, name: str, dest, cuts: list[int], key: str, late_copie
     for i in range(len(bounds) - 1):
         idx = [j for j, v in enumerate(col) if bounds[i] <= v < bounds[i + 1]]
         pq.write_table(table.take(pa.array(idx, type=pa.int64())), dest / f"part-{i:03d}.parquet")
-        time.sleep(0.05)
     if late_copies:
         pq.write_table(table.slice(0, late_copies), dest / f"part-{len(bounds):03d}.parquet")
+    # The file source takes files in modification-time order: make arrival order explicit.
+    for i, f in enumerate(sorted(dest.iterdir())):
+        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
     return str(dest)
 
 
@@ -87,10 +89,31 @@ def test_reject_counts_stream_skips_late_copies(spark, odd, tmp_path):
     assert got == sorted(tuple(r) for r in reading_jobs.reading_reject_counts(spark, odd).collect())
 
 
-def test_smoothing_stream_equals_batch(spark, odd, tmp_path):
-    log = _drop_files(odd, "reading_log", tmp_path / "log", _offset_cuts(odd), "offset")
-    drain(sreadings.stream_smooth_readings(spark, log, str(tmp_path / "out"), str(tmp_path / "ck"),
-                                           max_files_per_trigger=1))
+@pytest.mark.parametrize("restart", [False, True])
+def test_smoothing_stream_equals_batch(spark, odd, tmp_path, restart):
+    log = _drop_files(odd, "reading_log", tmp_path / "staged", _offset_cuts(odd), "offset", late_copies=300)
+    files = sorted((tmp_path / "staged").iterdir())
+    live = tmp_path / "log"
+    live.mkdir()
+    first = files[:2] if restart else files
+
+    def arrive(f, i):
+        (live / f.name).write_bytes(f.read_bytes())
+        os.utime(live / f.name, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    for i, f in enumerate(first):
+        arrive(f, i)
+
+    def run():
+        return drain(sreadings.stream_smooth_readings(spark, str(live), str(tmp_path / "out"), str(tmp_path / "ck"),
+                                                      max_files_per_trigger=1))
+
+    run().stop()
+    if restart:
+        for i, f in enumerate(files[2:], start=2):
+            arrive(f, i)
+        run().stop()
+    assert log
     got = {(r["topic"], r["partition"], r["seq"]): r for r in sreadings.smoothed_table(spark, str(tmp_path / "out")).collect()}
     expect = brute.series(brute.typed(brute.rows(odd, "reading_log")))
     assert set(got) == set(expect)
