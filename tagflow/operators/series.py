@@ -62,11 +62,12 @@ def _segment_scan(alpha: float):
             if pdf.empty:
                 continue
             pdf = pdf.reset_index(drop=True)
-            key = list(zip(pdf["system_id"], pdf["seg"]))
-            starts = np.ones(len(pdf), dtype=bool)
-            starts[1:] = [a != b for a, b in zip(key[1:], key[:-1])]
+            sid, seg = pdf["system_id"], pdf["seg"]
+            starts = ((sid != sid.shift()) | (seg != seg.shift())).to_numpy()
             group = np.cumsum(starts)
-            cont = carry is not None and key[0] == carry[0]
+            first_key = (sid.iat[0], int(seg.iat[0]))
+            last_key = (sid.iat[-1], int(seg.iat[-1]))
+            cont = carry is not None and first_key == carry[0]
             head = group == 1
             out = pdf[["topic", "partition", "seq", "system_id", "seg", "battery_level"]].copy()
             rank = pd.Series(1, index=pdf.index).groupby(group).cumsum().to_numpy()
@@ -95,7 +96,7 @@ def _segment_scan(alpha: float):
                 out[f"{m}_cnt"] = cnt
                 out[f"{m}_first"] = first
                 ends[m] = (nat[-1], int(cnt[-1]), first[-1])
-            carry = (key[-1], int(rank[-1]), ends)
+            carry = (last_key, int(rank[-1]), ends)
             yield out
 
     return scan
@@ -108,44 +109,40 @@ def _chain_schema() -> str:
 
 
 def _chain_segments(alpha: float):
-    """Walk segment summaries in (device, segment) order, carrying each device's state."""
+    """Walk segment summaries in (device, segment) order, carrying each device's state.
+
+    A device's first reported battery level fixes its row number ``k0`` for
+    that segment and all later ones; earlier segments have no level yet and
+    need none, so every segment row is emitted as soon as it is read.
+    """
     decay = 1.0 - alpha
     names = ["system_id", "seg", "n", "bat_rank", "bat_level"] + [
         f"{m}_{c}" for m in MEASUREMENTS for c in ("nat", "cnt", "first")]
+    columns = ["system_id", "seg", "base", "k0", "b0", *[f"{m}_in" for m in MEASUREMENTS]]
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         device = None
         state: dict = {}
         total = 0
         k0 = b0 = None
-        rows: list = []
-
-        def flush():
-            for r in rows:
-                r[3], r[4] = k0, b0
-            out = pd.DataFrame(rows, columns=["system_id", "seg", "base", "k0", "b0",
-                                              *[f"{m}_in" for m in MEASUREMENTS]])
-            out["k0"] = out["k0"].astype("Int64")
-            out["b0"] = out["b0"].astype("Int32")
-            return out
-
         for pdf in batches:
+            rows = []
             for t in pdf[names].itertuples(index=False, name=None):
                 rec = dict(zip(names, t))
                 if rec["system_id"] != device:
-                    if rows:
-                        yield flush()
-                    device, state, total, k0, b0, rows = rec["system_id"], {m: None for m in MEASUREMENTS}, 0, None, None, []
-                rows.append([device, rec["seg"], total, None, None, *[state[m] for m in MEASUREMENTS]])
+                    device, state, total, k0, b0 = rec["system_id"], {m: None for m in MEASUREMENTS}, 0, None, None
+                if k0 is None and rec["bat_rank"] is not None and not pd.isna(rec["bat_rank"]):
+                    k0, b0 = total + int(rec["bat_rank"]), int(rec["bat_level"])
+                rows.append((device, rec["seg"], total, k0, b0, *[state[m] for m in MEASUREMENTS]))
                 for m in MEASUREMENTS:
                     cnt, nat, first = rec[f"{m}_cnt"], rec[f"{m}_nat"], rec[f"{m}_first"]
                     if cnt and cnt > 0:
                         state[m] = nat if state[m] is None else decay ** cnt * (state[m] - first) + nat
-                if k0 is None and rec["bat_rank"] is not None and not pd.isna(rec["bat_rank"]):
-                    k0, b0 = total + int(rec["bat_rank"]), int(rec["bat_level"])
                 total += int(rec["n"])
-        if rows:
-            yield flush()
+            out = pd.DataFrame(rows, columns=columns)
+            out["k0"] = out["k0"].astype("Int64")
+            out["b0"] = out["b0"].astype("Int32")
+            yield out
 
     return chain
 
@@ -174,7 +171,11 @@ def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, segment_span: i
     rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *MEASUREMENTS).withColumn(
         "seg", F.floor(F.col("seq") / F.lit(segment_span)).cast("long")
     )
-    ordered = rows.repartition(*_KEY).sortWithinPartitions(*_KEY, *_ORDER)
+    # A fixed partition count: the pandas scan is CPU-bound, so it should not be
+    # coalesced into a few tasks when the shuffled data happens to be small.
+    spark = typed.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ordered = rows.repartition(parts, *_KEY).sortWithinPartitions(*_KEY, *_ORDER)
     scanned = ordered.mapInPandas(_segment_scan(alpha), _scan_schema())
 
     last = F.struct(*[F.col(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_cnt", f"{m}_first")])
