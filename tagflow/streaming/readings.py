@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.operators import board, readings, series
+from tagflow.operators.layout import keep_where
 from tagflow.operators.archive import ARCHIVE_SCHEMA, archive_documents, new_documents
 from tagflow.operators.series import ALPHA
 from tagflow.plans.store import commit_merge, refresh_board_export, seed_table
@@ -32,8 +33,9 @@ def stream_reading_reject_counts(spark: SparkSession, log_path: str, sink_dir: s
     publishes the complete counts.
     """
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    judged = readings.judge_readings(stream.select(*POSITION, "value"))
-    rejects = judged.filter(F.col("reason").isNotNull()).select(*POSITION, "reason").dropDuplicates(POSITION)
+    judged = readings.judge_readings(stream.select(*POSITION, "value")).select(
+        *POSITION, "reason", F.col("reason").isNotNull().alias("_reject"))
+    rejects = keep_where(judged, "_reject").select(*POSITION, "reason").dropDuplicates(POSITION)
     counts = rejects.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
     def write(batch: DataFrame, batch_id: int) -> None:

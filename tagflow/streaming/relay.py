@@ -127,7 +127,8 @@ def mqtt_to_store(spark: SparkSession, inbox_path: str, store: DataFrame, log_di
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = with_reading_verdict(relay.inbox_topic(batch, source), "payload", text_as=None)
         rows = rows.select(F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"),
-                           F.col("payload").alias("value"), "received_at", "is_valid", "reason", *READING_FIELDS)
+                           F.col("payload").alias("value"), "received_at", "is_valid", "reason",
+                           *READING_FIELDS).persist()
         valid = with_log_position(rows.filter("is_valid"), batch_id, keep=READING_FIELDS).persist()
         try:
             sinks.write_batch(valid.select(*RECORD_COLUMNS), f"{log_dir.rstrip('/')}/topic={target}", batch_id)
@@ -136,6 +137,7 @@ def mqtt_to_store(spark: SparkSession, inbox_path: str, store: DataFrame, log_di
             commit_merge(batch.sparkSession, table_dir, readings, version=batch_id + 1)
         finally:
             valid.unpersist()
+            rows.unpersist()
 
     writer = inbox.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
