@@ -209,10 +209,24 @@ def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, segment_span: i
                          expected.alias("expected_battery"), k.alias("_k"), "k0", "b0")
 
 
+def seeded_state(typed: DataFrame, seed: float) -> DataFrame:
+    """A starting state giving every device of ``typed`` the smoothed value ``seed``."""
+    return typed.select("system_id").distinct().select(
+        "system_id", F.lit(None).cast("long").alias("last_seq"), F.lit(None).cast("int").alias("last_partition"),
+        F.lit(None).cast("string").alias("last_topic"), F.lit(0).cast("long").alias("rows"),
+        F.lit(None).cast("long").alias("k0"), F.lit(None).cast("int").alias("b0"),
+        *[F.lit(float(seed)).alias(f"s_{m}") for m in MEASUREMENTS])
+
+
 def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
-                 segment_span: int = SEGMENT_SPAN) -> DataFrame:
-    """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``."""
-    return _series_frame(typed, alpha, rate, segment_span).drop("_k", "k0", "b0")
+                 segment_span: int = SEGMENT_SPAN, seed: float | None = None) -> DataFrame:
+    """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``.
+
+    By default a series starts at its first value; with ``seed`` every series
+    starts from that value instead, and the first input is smoothed into it.
+    """
+    initial = None if seed is None else seeded_state(typed, seed)
+    return _series_frame(typed, alpha, rate, segment_span, initial=initial).drop("_k", "k0", "b0")
 
 
 def series_step(typed: DataFrame, state: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
@@ -236,13 +250,13 @@ def series_step(typed: DataFrame, state: DataFrame, alpha: float = ALPHA, rate:
     return rows, kept.unionByName(ends)
 
 
-def smooth_readings(typed: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def smooth_readings(typed: DataFrame, alpha: float = ALPHA, seed: float | None = None) -> DataFrame:
     """The four measurements smoothed per device in log order.
 
-    The first non-null value starts a series; a null input keeps the previous
-    value; rows before the first value stay null.
+    The first non-null value starts a series (or ``seed``, when given); a null
+    input keeps the previous value; rows before the first value stay null.
     """
-    return series_state(typed, alpha).select("topic", "partition", "seq", "system_id", *MEASUREMENTS)
+    return series_state(typed, alpha, seed=seed).select("topic", "partition", "seq", "system_id", *MEASUREMENTS)
 
 
 def battery_projection(typed: DataFrame, rate: Decimal = BATTERY_DROP) -> DataFrame:

@@ -77,3 +77,10 @@ def test_segments_spanning_arrow_batches(spark, odd):
             if e[m] is not None:
                 assert r[m] == pytest.approx(e[m], rel=1e-9, abs=1e-6)
         assert r["expected_battery"] == e["expected_battery"]
+
+
+def test_seeded_smoothing(spark):
+    rows = [("a", 1, 20.0, None), ("a", 2, 22.0, None), ("b", 1, None, None), ("b", 2, 30.0, None)]
+    got = {(r["system_id"], r["seq"]): r["light"] for r in series.smooth_readings(_typed(spark, rows), seed=10.0).collect()}
+    assert [round(got[("a", s)], 6) for s in (1, 2)] == [12.0, 14.0]
+    assert [round(got[("b", s)], 6) for s in (1, 2)] == [10.0, 14.0]

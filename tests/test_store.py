@@ -149,3 +149,14 @@ def test_search_is_case_blind_and_monotone(spark, odd, text):
     lower = {r["system_id"] for r in board.search_devices(b, text.lower()).collect()}
     shorter = {r["system_id"] for r in board.search_devices(b, text[:-1]).collect()}
     assert upper == lower and upper <= shorter
+
+
+def test_snapshot_json_lines(spark, odd, tmp_path):
+    path = str(tmp_path / "board.json")
+    plan.snapshot_json(board.device_board(read_table(spark, odd, "reading_store")), path)
+    lines = [json.loads(x) for f in sorted((tmp_path / "board.json").glob("part-*")) for x in f.read_text().splitlines()]
+    src = {r["system_id"]: r for r in brute.rows(odd, "reading_store")}
+    assert len(lines) == len(src)
+    for obj in lines:
+        assert list(obj) == sorted(brute.FIELDS)
+        assert obj == {f: src[obj["system_id"]][f] for f in brute.FIELDS}
