@@ -21,10 +21,21 @@ def inbox_topic(inbox: DataFrame, source: str = SOURCE_TOPIC) -> DataFrame:
     return inbox.filter(F.col("topic") == F.lit(source))
 
 
-def _records(rows: DataFrame, target: str) -> DataFrame:
-    return rows.select(
-        F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value")
-    )
+CHARSET_TESTS = {"UTF-8": is_valid_utf8, "ASCII": is_ascii_bytes}
+
+
+def relay_records(rows: DataFrame, target: str, charset: str = "UTF-8",
+                  value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """(records, rejects): payloads that fit ``charset`` go to ``target`` unchanged and unkeyed.
+
+    Works on any frame with a binary ``value`` column, batch or streaming:
+    inbox rows, or records of another log topic. Rejects keep their columns.
+    """
+    ok = F.coalesce(CHARSET_TESTS[charset](F.col(value)), F.lit(False))
+    flagged = rows.withColumn("_fits", ok)
+    records = flagged.filter("_fits").select(
+        F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"), F.col(value).alias("value"))
+    return records, flagged.filter(~F.col("_fits")).drop("_fits")
 
 
 def utf8_relay(inbox: DataFrame, source: str = SOURCE_TOPIC, target: str = TARGET_TOPIC) -> tuple[DataFrame, DataFrame]:
@@ -32,9 +43,7 @@ def utf8_relay(inbox: DataFrame, source: str = SOURCE_TOPIC, target: str = TARGE
 
     Rejects keep their inbox columns.
     """
-    rows = inbox_topic(inbox, source)
-    ok = F.coalesce(is_valid_utf8(F.col("payload")), F.lit(False))
-    return _records(rows.filter(ok), target), rows.filter(~ok)
+    return relay_records(inbox_topic(inbox, source), target, "UTF-8", value="payload")
 
 
 def ascii_relay(inbox: DataFrame, source: str = SOURCE_TOPIC,
@@ -43,9 +52,7 @@ def ascii_relay(inbox: DataFrame, source: str = SOURCE_TOPIC,
 
     Others (non-ASCII UTF-8, invalid UTF-8) are rejected instead of stopping the job.
     """
-    rows = inbox_topic(inbox, source)
-    ok = F.coalesce(is_ascii_bytes(F.col("payload")), F.lit(False))
-    return _records(rows.filter(ok), target), rows.filter(~ok)
+    return relay_records(inbox_topic(inbox, source), target, "ASCII", value="payload")
 
 
 def validated_relay(inbox: DataFrame, source: str = SOURCE_TOPIC, target: str = TARGET_TOPIC) -> DataFrame:

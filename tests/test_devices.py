@@ -132,3 +132,15 @@ def test_ble_board_latest_poll(spark, odd):
     assert set(got) == set(best)
     for sid, (_, r) in best.items():
         assert got[sid]["light"] == r["light"] and got[sid]["model_number"] == r["model_number"]
+
+
+def test_relay_records_by_charset(spark):
+    from tagflow.operators.relay import relay_records
+
+    # Made-up payloads: ASCII, non-ASCII UTF-8, invalid UTF-8, empty.
+    rows = spark.createDataFrame([(bytearray(b"ok"),), (bytearray("é".encode()),), (bytearray(b"\xff"),), (bytearray(b""),)],
+                                 "value binary")
+    for charset, kept in [("UTF-8", 3), ("ASCII", 2)]:
+        records, rejects = relay_records(rows, "t", charset)
+        assert records.count() == kept and rejects.count() == 4 - kept
+        assert {r["topic"] for r in records.collect()} == {"t"}
