@@ -9,7 +9,6 @@ from tagflow.functions.json_reading import json_string_field_test, with_reading_
 from tagflow.functions.units import battery_value, measurement_value
 from tagflow.operators.layout import keep_where, spread_for_cpu
 from tagflow.schemas import MEASUREMENTS, READING_FIELDS
-from tagflow.sources.log import log_dedup
 
 POSITION = ["topic", "partition", "offset"]
 # Order of "newer" between two messages of one device: offset, then partition, then topic name.
@@ -29,9 +28,14 @@ def judge_readings(log: DataFrame) -> DataFrame:
 
 
 def validate_readings(log: DataFrame) -> DataFrame:
-    """One verdict per log position: ``topic, partition, offset, is_valid, reason``."""
-    judged = judge_readings(log_dedup(log))
-    return judged.select(*POSITION, "is_valid", "reason")
+    """One verdict per log position: ``topic, partition, offset, is_valid, reason``.
+
+    Copies of a position carry identical bytes and so get identical verdicts:
+    judging first and removing copies afterwards shuffles only the verdicts,
+    never the raw payloads.
+    """
+    judged = judge_readings(log.select(*POSITION, "value"))
+    return judged.select(*POSITION, "is_valid", "reason").distinct()
 
 
 def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,8 +46,8 @@ def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_readings(log: DataFrame) -> DataFrame:
     """The seven fields as text per log position; all null when not one JSON object."""
-    judged = judge_readings(log_dedup(log))
-    return judged.select(*POSITION, "parsed", *READING_FIELDS)
+    judged = judge_readings(log.select(*POSITION, "value"))
+    return judged.select(*POSITION, "parsed", *READING_FIELDS).distinct()
 
 
 def reading_reject_counts(log: DataFrame) -> DataFrame:
@@ -60,10 +64,10 @@ def reading_reject_counts(log: DataFrame) -> DataFrame:
 
 def valid_readings(log: DataFrame) -> DataFrame:
     """Valid messages, one per log position, as ``topic, partition, seq`` and the seven fields."""
-    judged = judge_readings(log_dedup(log.select(*POSITION, "value")))
+    judged = judge_readings(log.select(*POSITION, "value"))
     return keep_where(judged, "is_valid").select(
         "topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS
-    )
+    ).distinct()
 
 
 def typed_readings(log: DataFrame) -> DataFrame:
