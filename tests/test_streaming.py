@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -209,3 +210,21 @@ def test_validated_relay_reasons(spark, odd, tmp_path):
 def test_latest_readings_streaming_plan_matches(spark, odd):
     log = read_table(spark, odd, "reading_log")
     assert readings.latest_readings(log).count() == len(brute.latest_valid(brute.rows(odd, "reading_log")))
+
+
+def test_board_refresher_replaces_export(spark, odd, tmp_path):
+    from tagflow.plans.store import latest_export, seed_table
+    from tagflow.sources import store
+    from tagflow.streaming.board import stream_device_board
+
+    table, export = str(tmp_path / "table"), str(tmp_path / "export")
+    seed_table(read_table(spark, odd, "reading_store"), table)
+    q = stream_device_board(spark, table, export, str(tmp_path / "ck"), every="1 second")
+    try:
+        deadline = time.time() + 60
+        while len(store.committed_versions(spark, export)) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    assert len(store.committed_versions(spark, export)) >= 2
+    assert latest_export(spark, export).count() == len(brute.rows(odd, "reading_store"))
