@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.operators import metrics
+from tagflow.operators import metrics, monitoring
 from tagflow.sources import log as logsrc
 from tagflow.sources.tables import read_table, table_path
 
@@ -55,3 +55,13 @@ def topic_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = metrics.parse_metric_lines(read_table(spark, data_dir, "metric_log"))
     return metrics.topic_average(parsed.select("topic", "value"))
+
+
+def duplicate_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies and producer retries per reading-log topic."""
+    return monitoring.duplicate_delivery_counts(read_table(spark, data_dir, "reading_log"))
+
+
+def device_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid reading messages per device per hour."""
+    return monitoring.device_message_rates(read_table(spark, data_dir, "reading_log"))

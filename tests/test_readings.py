@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 
 import brute
+from tagflow.jobs import logs as log_jobs
 from tagflow.jobs import readings as jobs
 from tagflow.operators import readings
 from tagflow.schemas import RECORD_SCHEMA
@@ -148,3 +150,19 @@ def test_board_search_from_log(spark, odd):
     got = jobs.board_search_from_log(spark, odd, text)
     assert got.columns == ["system_id", "ambient_temperature", "battery_level", "humidity", "light", "model_number", "pressure"]
     assert {r["system_id"] for r in got.collect()} == expect
+
+
+def test_device_message_rates_match_brute_force(spark, odd):
+    expect = {}
+    for r in brute.positions(brute.rows(odd, "reading_log")):
+        _, fields, reason = brute.judge(r["value"])
+        if reason is None:
+            hour = r["timestamp"].replace(minute=0, second=0, microsecond=0).timestamp()
+            key = (fields["system_id"], hour)
+            expect[key] = expect.get(key, 0) + 1
+    got = {}
+    for r in log_jobs.device_message_rates(spark, odd).collect():
+        hour = r["hour"]
+        ts = (hour.replace(tzinfo=dt.timezone.utc) if hour.tzinfo is None else hour).timestamp()
+        got[(r["system_id"], ts)] = r["messages"]
+    assert got == expect
