@@ -32,11 +32,12 @@ def duplicate_delivery_counts(log: DataFrame) -> DataFrame:
 def device_message_rates(log: DataFrame) -> DataFrame:
     """Valid reading messages per device per hour of log time, each position counted once.
 
-    ``hour`` is the log timestamp truncated to the hour (UTC). Shows hot and
+    ``hour`` is the log timestamp truncated to the hour in UTC, whatever the
+    session time zone. Shows hot and
     silent devices; the count is a two-phase aggregate, so a hot device adds one
     partial row per task and hour.
     """
     judged = judge_readings(log.select(*POSITION, "value", "timestamp"))
     valid = keep_where(judged, "is_valid").select(*POSITION, "timestamp", "system_id").distinct()
-    return valid.groupBy("system_id", F.date_trunc("hour", F.col("timestamp")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("messages"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600)
+    return valid.groupBy("system_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
