@@ -99,8 +99,8 @@ def validated_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_device_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board as readers see it after the log has been ingested into the table.
 
-    Ingest refreshes the board export after every committed version; the
-    returned rows are the newest export's board.
+    Ingest refreshes the JSON board export after every committed version; the
+    returned rows are the board of the newest committed table version.
     """
     run = run_dir(spark, "stream_device_board")
     drain(sreadings.validated_reading_ingest(

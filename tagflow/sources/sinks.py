@@ -1,7 +1,8 @@
 """Sinks: publishing records to a log topic, and idempotent per-batch folders.
 
 The file transport writes each micro-batch into its own committed folder
-``batch=<id>`` under the sink, so a replayed batch id writes nothing new. The
+``batch=<id>-<attempt>`` under the sink; a batch id that already has a committed
+folder writes nothing new, and a failed attempt's folder is ignored by readers. The
 Kafka transport needs the Kafka connector; it is at-least-once and untested here.
 """
 

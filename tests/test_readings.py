@@ -59,6 +59,10 @@ CASES = [
     (_good()[:-1] + b', "extra": NaN}', "malformed"),
     (_good(model_number='a "quoted" } { [ text'), None),
     (_good(model_number="x" * 5000), None),
+    (_good(model_number="tab").replace(b"tab", b"t\tb"), "malformed"),
+    (_good(model_number="esc").replace(b"esc", b"e\\qc"), "malformed"),
+    (_good(model_number="nested").replace(b'"nested"', b'{"a": [1, {"b": "}"}]}'), None),
+    (b'\n' + _good(), None),
 ]
 
 
