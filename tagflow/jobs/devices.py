@@ -14,50 +14,61 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def select_devices(spark: SparkSession, data_dir: str, name: str = devices.PRODUCT_NAME) -> DataFrame:
+    """Addresses advertising exactly the product name."""
     return devices.select_devices(read_table(spark, data_dir, "ble_scans"), name)
 
 
 def normalize_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw read with its characteristic UUID in canonical form."""
     reads = read_table(spark, data_dir, "ble_reads")
     return devices.normalize_uuids(reads).select("poll_id", "address", "uuid", "uuid_norm")
 
 
 def resolve_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reads tied to the reading field their characteristic feeds."""
     _, reads, catalog = _inputs(spark, data_dir)
     return devices.resolve_characteristics(reads, catalog).select("poll_id", "address", "uuid", "field", "raw")
 
 
 def selected_device_reads(spark: SparkSession, data_dir: str, name: str = devices.PRODUCT_NAME) -> DataFrame:
+    """Raw reads of the selected tags."""
     scans, reads, _ = _inputs(spark, data_dir)
     return devices.selected_device_reads(reads, scans, name)
 
 
 def assemble_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per poll with the raw buffer of each reading field."""
     _, reads, catalog = _inputs(spark, data_dir)
     return devices.assemble_readings(devices.resolve_characteristics(reads, catalog))
 
 
 def decode_raw_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each poll's buffers decoded: device id, model text, battery and raw counts."""
     _, reads, catalog = _inputs(spark, data_dir)
     return devices.decode_raw_reads(reads, catalog)
 
 
 def incomplete_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls lacking a usable read of some field, with the missing fields."""
     _, reads, catalog = _inputs(spark, data_dir)
     return devices.incomplete_polls(reads, catalog)
 
 
 def ble_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One seven-field reading per complete, decodable poll of a selected tag."""
     return devices.ble_poll_readings(*_inputs(spark, data_dir))
 
 
 def dropped_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls of selected tags that give no reading, with the unusable fields."""
     return devices.dropped_polls(*_inputs(spark, data_dir))
 
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete poll's reading as the JSON payload published to the broker."""
     return devices.encode_readings(devices.ble_poll_readings(*_inputs(spark, data_dir)))
 
 
 def ble_device_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selected tag's latest complete poll, in board column order."""
     return devices.ble_device_board(*_inputs(spark, data_dir))

@@ -65,3 +65,8 @@ def duplicate_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid reading messages per device per hour."""
     return monitoring.device_message_rates(read_table(spark, data_dir, "reading_log"))
+
+
+def stale_devices(spark: SparkSession, data_dir: str, max_age_seconds: int = 24 * 3600) -> DataFrame:
+    """Devices silent for more than a day, measured against the newest log timestamp."""
+    return monitoring.stale_devices(read_table(spark, data_dir, "reading_log"), max_age_seconds)

@@ -12,22 +12,27 @@ BOARD_SEARCH_TEXT = "FF:FE:00"
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict per log position: valid, or the reason it is rejected."""
     return readings.validate_readings(read_table(spark, data_dir, "reading_log"))
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven reading fields per log position."""
     return readings.parse_readings(read_table(spark, data_dir, "reading_log"))
 
 
 def reading_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected reading messages per log topic and reason."""
     return readings.reading_reject_counts(read_table(spark, data_dir, "reading_log"))
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings with measurements as numbers, units stripped."""
     return readings.typed_readings(read_table(spark, data_dir, "reading_log"))
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's last valid reading in the log."""
     return readings.latest_readings(read_table(spark, data_dir, "reading_log"))
 
 
@@ -38,8 +43,10 @@ def board_search_from_log(spark: SparkSession, data_dir: str, text: str = BOARD_
 
 
 def device_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings in board column order."""
     return board.device_board(read_table(spark, data_dir, "reading_store"))
 
 
 def search_devices(spark: SparkSession, data_dir: str, text: str = BOARD_SEARCH_TEXT) -> DataFrame:
+    """Stored devices whose id contains ``text``, ignoring case."""
     return board.search_devices(board.device_board(read_table(spark, data_dir, "reading_store")), text)

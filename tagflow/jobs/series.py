@@ -13,12 +13,15 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four measurements exponentially smoothed per device (alpha 0.2)."""
     return series.smooth_readings(_typed(spark, data_dir))
 
 
 def battery_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected battery per valid reading: first level minus 0.017 per reading since."""
     return series.battery_projection(_typed(spark, data_dir))
 
 
 def latest_smoothed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's current smoothed measurements and projected battery."""
     return series.latest_smoothed_readings(_typed(spark, data_dir))

@@ -68,6 +68,7 @@ def stream_topic_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reading_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running reject counts per topic and reason from the streamed log."""
     run = run_dir(spark, "stream_reading_reject_counts")
     drain(sreadings.stream_reading_reject_counts(spark, table_path(data_dir, "reading_log"), run + "/out",
                                                  run + "/ck"))
@@ -75,12 +76,14 @@ def stream_reading_reject_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_smooth_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed measurements kept up to date from the streamed log."""
     run = run_dir(spark, "stream_smooth_readings")
     drain(sreadings.stream_smooth_readings(spark, table_path(data_dir, "reading_log"), run + "/out", run + "/ck"))
     return sreadings.smoothed_table(spark, run + "/out")
 
 
 def raw_message_archive(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
+    """Every log message archived once under a replay-stable id."""
     run = run_dir(spark, "raw_message_archive")
     drain(sreadings.raw_message_archive(spark, table_path(data_dir, "reading_log"), run + "/archive", run + "/ck",
                                         topics))
@@ -111,6 +114,7 @@ def stream_device_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ble_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from streamed raw reads, each complete poll emitted once."""
     run = run_dir(spark, "stream_ble_poll_readings")
     drain(sdevices.stream_ble_poll_readings(
         spark, table_path(data_dir, "ble_reads"), read_table(spark, data_dir, "ble_scans"),
@@ -119,6 +123,7 @@ def stream_ble_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mqtt_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbox readings relayed to the log when they are valid UTF-8."""
     run = run_dir(spark, "mqtt_log_relay")
     drain(srelay.mqtt_log_relay(spark, table_path(data_dir, "mqtt_inbox"), run + "/log", run + "/rejects",
                                 run + "/ck"))
@@ -126,6 +131,7 @@ def mqtt_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mqtt_ascii_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbox readings relayed to the log when their bytes are all ASCII."""
     run = run_dir(spark, "mqtt_ascii_relay")
     drain(srelay.mqtt_ascii_relay(spark, table_path(data_dir, "mqtt_inbox"), run + "/log", run + "/rejects",
                                   run + "/ck"))

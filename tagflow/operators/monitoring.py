@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.operators.layout import keep_where
-from tagflow.operators.readings import POSITION, judge_readings
+from tagflow.operators.readings import POSITION, judge_readings, latest_per_key
 
 
 def duplicate_delivery_counts(log: DataFrame) -> DataFrame:
@@ -41,3 +41,28 @@ def device_message_rates(log: DataFrame) -> DataFrame:
     valid = keep_where(judged, "is_valid").select(*POSITION, "timestamp", "system_id").distinct()
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600)
     return valid.groupBy("system_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def stale_devices(log: DataFrame, max_age_seconds: int = 24 * 3600) -> DataFrame:
+    """Devices whose latest valid reading is older than ``max_age_seconds``,
+    measured against the newest log timestamp.
+
+    Output: ``system_id, last_seen, newest, age_seconds``. Latest is the device's
+    message with the highest offset (ties: higher partition, later topic), as
+    for the readings table; its log timestamp is ``last_seen``. The newest
+    timestamp is a single global maximum, read once as a value.
+    """
+    judged = judge_readings(log.select(*POSITION, "value", "timestamp"))
+    valid = keep_where(judged, "is_valid").select(
+        "system_id", F.col("offset").alias("seq"), "partition", "topic", "timestamp")
+    last = latest_per_key(valid, "system_id", ["seq", "partition", "topic"], ["system_id", "timestamp"])
+    # One aggregate value, computed once; the rows themselves stay on the executors.
+    newest = log.agg(F.max("timestamp").alias("newest")).first()["newest"]
+    if newest is None:
+        return last.select("system_id", F.col("timestamp").alias("last_seen"),
+                           F.lit(None).cast("timestamp").alias("newest"),
+                           F.lit(None).cast("double").alias("age_seconds")).filter(F.lit(False))
+    age = (F.unix_micros(F.lit(newest).cast("timestamp")) - F.unix_micros(F.col("timestamp"))) / 1_000_000
+    return (last.select("system_id", F.col("timestamp").alias("last_seen"),
+                        F.lit(newest).cast("timestamp").alias("newest"), age.alias("age_seconds"))
+            .filter(F.col("age_seconds") > F.lit(max_age_seconds)))

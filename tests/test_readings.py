@@ -170,3 +170,20 @@ def test_device_message_rates_match_brute_force(spark, odd):
         ts = (hour.replace(tzinfo=dt.timezone.utc) if hour.tzinfo is None else hour).timestamp()
         got[(r["system_id"], ts)] = r["messages"]
     assert got == expect
+
+
+def test_stale_devices_match_brute_force(spark, odd):
+    rows = brute.rows(odd, "reading_log")
+    newest = max(r["timestamp"] for r in rows)
+    last = {}
+    for r in brute.positions(rows):
+        _, fields, reason = brute.judge(r["value"])
+        if reason is None:
+            k = (r["offset"], r["partition"], r["topic"])
+            sid = fields["system_id"]
+            if sid not in last or k > last[sid][0]:
+                last[sid] = (k, r["timestamp"])
+    limit = 6 * 3600
+    expect = {sid for sid, (_, ts) in last.items() if (newest - ts).total_seconds() > limit}
+    got = {r["system_id"] for r in log_jobs.stale_devices(spark, odd, limit).collect()}
+    assert got == expect
