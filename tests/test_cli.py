@@ -19,5 +19,5 @@ def test_job_writes_parquet(spark, tiny, tmp_path):
     from tagflow.jobs import logs
 
     JOBS["topic_average"](spark, tiny).write.parquet(str(tmp_path / "avg"))
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "avg")).collect())
-    assert got == sorted(tuple(r) for r in logs.topic_average(spark, tiny).collect())
+    got = sorted((tuple(r) for r in spark.read.parquet(str(tmp_path / "avg")).collect()), key=repr)
+    assert got == sorted((tuple(r) for r in logs.topic_average(spark, tiny).collect()), key=repr)
