@@ -228,3 +228,36 @@ def test_board_refresher_replaces_export(spark, odd, tmp_path):
         q.stop()
     assert len(store.committed_versions(spark, export)) >= 2
     assert latest_export(spark, export).count() == len(brute.rows(odd, "reading_store"))
+
+
+def test_validated_ingest_restarts_from_checkpoint(spark, odd, tmp_path):
+    _drop_files(odd, "reading_log", tmp_path / "staged", _offset_cuts(odd), "offset", late_copies=200)
+    files = sorted((tmp_path / "staged").iterdir())
+    live = tmp_path / "log"
+    live.mkdir()
+    store = read_table(spark, odd, "reading_store")
+    table, quarantine, ck = str(tmp_path / "table"), str(tmp_path / "quarantine"), str(tmp_path / "ck")
+
+    def arrive(batch):
+        for i, f in batch:
+            (live / f.name).write_bytes(f.read_bytes())
+            os.utime(live / f.name, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run():
+        return drain(sreadings.validated_reading_ingest(spark, str(live), store, table, quarantine, ck,
+                                                        trigger="available-now", max_files_per_trigger=1))
+
+    arrive(list(enumerate(files))[:2])
+    run().stop()
+    first_versions = len(sreadings.snapshot_scan(spark, table).collect())
+    arrive(list(enumerate(files))[2:])
+    run().stop()
+    got = {r["system_id"]: r["seq"] for r in sreadings.snapshot_scan(spark, table).collect()}
+    expect = {r["system_id"]: r["seq"] for r in brute.rows(odd, "reading_store")}
+    for sid, e in brute.latest_valid(brute.rows(odd, "reading_log")).items():
+        if sid not in expect or e["seq"] > expect[sid]:
+            expect[sid] = e["seq"]
+    assert first_versions > 0
+    assert got == expect
+    n_rejects = sum(1 for r in brute.positions(brute.rows(odd, "reading_log")) if brute.judge(r["value"])[2])
+    assert sreadings.quarantined(spark, quarantine).count() == n_rejects
