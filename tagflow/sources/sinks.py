@@ -29,6 +29,13 @@ def committed_batch_ids(spark, sink_dir: str) -> dict[int, str]:
     return out
 
 
+def is_batch_committed(spark, sink_dir: str, batch_id: int) -> bool:
+    """Whether ``batch_id`` has a committed folder; checks only that batch's attempts."""
+    prefix = f"batch={batch_id:020d}-"
+    return any(fs.exists(spark, f"{sink_dir}/{name}/_SUCCESS")
+               for name in fs.list_dirs(spark, sink_dir) if name.startswith(prefix))
+
+
 def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> bool:
     """Write one micro-batch to its own folder; False when it was already committed.
 
@@ -37,7 +44,7 @@ def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> bool:
     """
     spark = df.sparkSession
     sink_dir = sink_dir.rstrip("/")
-    if batch_id in committed_batch_ids(spark, sink_dir):
+    if is_batch_committed(spark, sink_dir, batch_id):
         return False
     df.write.mode("errorifexists").parquet(f"{sink_dir}/batch={batch_id:020d}-{uuid.uuid4().hex[:8]}")
     return True

@@ -110,7 +110,7 @@ def stream_smooth_readings(spark: SparkSession, log_path: str, out_dir: str, che
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if batch_id in sinks.committed_batch_ids(session, out_dir) and is_committed(session, state_dir, batch_id + 1):
+        if sinks.is_batch_committed(session, out_dir, batch_id) and is_committed(session, state_dir, batch_id + 1):
             return
         newest = newest_version(session, state_dir)
         state = (session.read.schema(series.SERIES_STATE_SCHEMA).parquet(newest[1]) if newest
