@@ -1,20 +1,17 @@
 """Streaming poll assembly: raw reads in, one reading per complete poll out.
 
 Reads of selected tags are matched to catalog fields (both are static tables
-joined to the stream) and grouped by ``poll_id`` in state. A poll stays in state
-until all seven fields have a non-null buffer, is then emitted once, and
-keeps only an "emitted" mark, so copies arriving later emit nothing. Polls
-whose reads span micro-batches are emitted when the last one arrives.
+joined to the stream). Each poll's buffers are kept in the state of a streaming
+aggregation on ``poll_id``. A poll is emitted once, in the batch where all seven
+fields have a buffer. Copies that arrive later emit nothing, and a poll whose
+reads span micro-batches is emitted when its last field arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagflow.operators import devices
 from tagflow.operators.layout import bounded_broadcast
@@ -27,48 +24,29 @@ from tagflow.streaming.runner import with_trigger
 ship_by_value(__name__)
 
 READINGS_TOPIC = "readings"
-POLL_STATE = "emitted boolean, address string, poll_time timestamp, " + ", ".join(
-    f"{f} binary" for f in READING_FIELDS
-)
-POLL_OUTPUT = "poll_id long, address string, poll_time timestamp, " + ", ".join(f"{f} binary" for f in READING_FIELDS)
 READING_OUTPUT = "poll_id long, address string, " + ", ".join(f"{f} string" for f in READING_FIELDS)
 
 
-def _assemble_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    prev = state.get if state.exists else None
-    if prev is not None and prev[0]:
-        for _ in batches:
-            pass
-        return
-    raws = {f: (prev[3 + i] if prev is not None else None) for i, f in enumerate(READING_FIELDS)}
-    address = prev[1] if prev is not None else None
-    poll_time = prev[2] if prev is not None else None
-    for pdf in batches:
-        for f, raw, addr, at in zip(pdf["field"], pdf["raw"], pdf["address"], pdf["read_at"]):
-            if address is None or (addr is not None and addr > address):
-                address = addr
-            if at is not None and not pd.isna(at) and (poll_time is None or at < poll_time):
-                poll_time = at
-            if raw is not None and raws.get(f) is None:
-                raws[f] = bytes(raw)
-    complete = all(raws[f] is not None for f in READING_FIELDS)
-    if complete:
-        state.update((True, None, None, *[None] * len(READING_FIELDS)))
-        row = {"poll_id": [key[0]], "address": [address], "poll_time": [poll_time]}
-        row.update({f: [raws[f]] for f in READING_FIELDS})
-        yield pd.DataFrame(row)
-    else:
-        state.update((False, address, poll_time, *[raws[f] for f in READING_FIELDS]))
-
-
 def complete_polls(reads: DataFrame, scans: DataFrame, catalog: DataFrame, name: str = devices.PRODUCT_NAME) -> DataFrame:
-    """Streaming: each complete poll of a selected tag, once, with its raw buffers."""
+    """Streaming: each complete poll of a selected tag, once, with its raw buffers.
+
+    Runs on the JVM alone. Reads that carry a buffer for a known field are first
+    reduced to one per (poll, field) by streaming deduplication, so a copy that
+    arrives in a later batch is dropped. A streaming aggregation in update mode
+    then keeps each poll's buffers in state. Because only a new field can reach
+    a poll, its row changes at most seven times, and it reaches seven fields once.
+    The row is emitted in that one batch and never again.
+    """
     selected = bounded_broadcast(devices.select_devices(scans, name), devices.SELECTED_MAX_ROWS)
     mine = reads.join(selected, "address", "left_semi")
     resolved = devices.resolve_characteristics(mine, catalog)
-    return resolved.groupBy("poll_id").applyInPandasWithState(
-        _assemble_step, POLL_OUTPUT, POLL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    firsts = (resolved.filter(F.col("raw").isNotNull() & F.col("field").isin(*READING_FIELDS))
+              .dropDuplicates(["poll_id", "field"]))
+    aggs = [F.max("address").alias("address"), F.min("read_at").alias("poll_time"),
+            F.count(F.lit(1)).alias("_fields")]
+    aggs += [F.max(F.when(F.col("field") == f, F.col("raw"))).alias(f) for f in READING_FIELDS]
+    polls = firsts.groupBy("poll_id").agg(*aggs)
+    return polls.filter(F.col("_fields") == len(READING_FIELDS)).drop("_fields")
 
 
 def stream_ble_poll_readings(spark: SparkSession, reads_path: str, scans: DataFrame, catalog: DataFrame,
@@ -84,17 +62,17 @@ def stream_ble_poll_readings(spark: SparkSession, reads_path: str, scans: DataFr
     readings = devices.render_readings(devices.decode_polls(complete_polls(reads, scans, catalog, name)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.write_batch(batch.select(*READING_OUTPUT_COLUMNS), out_dir, batch_id)
-            if publish_dir:
-                payloads = devices.encode_readings(batch)
-                sinks.publish(sinks.as_records(payloads, READINGS_TOPIC, "payload"), READINGS_TOPIC,
-                              publish_dir, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = readings.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+        # The batch is written once, then read back for publishing, so the
+        # stateful plan runs once per batch and its state is committed once.
+        sinks.write_batch(batch.select(*READING_OUTPUT_COLUMNS), out_dir, batch_id)
+        if publish_dir:
+            written = batch.sparkSession.read.schema(READING_OUTPUT).parquet(
+                sinks.committed_batch_ids(batch.sparkSession, out_dir.rstrip("/"))[batch_id])
+            payloads = devices.encode_readings(written)
+            sinks.publish(sinks.as_records(payloads, READINGS_TOPIC, "payload"), READINGS_TOPIC,
+                          publish_dir, batch_id)
+
+    writer = readings.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 

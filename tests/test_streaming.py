@@ -13,8 +13,9 @@ import brute
 from tagflow.jobs import devices as device_jobs
 from tagflow.jobs import logs as log_jobs
 from tagflow.jobs import readings as reading_jobs
-from tagflow.operators import readings
+from tagflow.operators import devices, readings
 from tagflow.schemas import RECORD_SCHEMA
+from tagflow.sources import sinks
 from tagflow.sources.tables import read_table
 from tagflow.streaming import devices as sdevices
 from tagflow.streaming import metrics as smetrics
@@ -143,6 +144,44 @@ def test_poll_stream_emits_each_complete_poll_once(spark, odd, tmp_path):
     assert sorted(tuple(r) for r in got) == expect
 
 
+def test_poll_stream_restart_publishes_each_poll_once(spark, odd, tmp_path):
+    reads = brute.rows(odd, "ble_reads")
+    times = sorted(r["read_at"].timestamp() for r in reads)
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    table = pq.read_table(f"{odd}/ble_reads.parquet")
+    table = table.append_column("t", pa.array([r["read_at"].timestamp() for r in reads]))
+    pq.write_table(table, tmp_path / "reads_t.parquet")
+    _drop_files(str(tmp_path), "reads_t", tmp_path / "staged", cuts, "t", late_copies=300)
+    files = sorted((tmp_path / "staged").iterdir())
+    live = tmp_path / "reads"
+    live.mkdir()
+    scans, catalog = read_table(spark, odd, "ble_scans"), read_table(spark, odd, "gatt_catalog")
+    out, pub, ck = str(tmp_path / "out"), str(tmp_path / "pub"), str(tmp_path / "ck")
+
+    def arrive(batch):
+        for i, f in batch:
+            (live / f.name).write_bytes(f.read_bytes())
+            os.utime(live / f.name, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run():
+        return drain(sdevices.stream_ble_poll_readings(spark, str(live), scans, catalog, out, ck, publish_dir=pub,
+                                                       trigger="available-now", max_files_per_trigger=1))
+
+    arrive(list(enumerate(files))[:2])
+    run().stop()
+    arrive(list(enumerate(files))[2:])
+    run().stop()
+    got = sdevices.streamed_readings(spark, out).collect()
+    ids = [r["poll_id"] for r in got]
+    assert len(ids) == len(set(ids))
+    batch = device_jobs.ble_poll_readings(spark, odd)
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in batch.collect())
+    published = sorted(bytes(r["value"]) for r in sinks.read_batches(spark, f"{pub}/topic={sdevices.READINGS_TOPIC}",
+                                                                       RECORD_SCHEMA).collect())
+    expect = sorted(r["payload"].encode() for r in devices.encode_readings(batch).collect())
+    assert published == expect
+
+
 def test_validated_ingest_equals_batch_merge(spark, odd, tmp_path):
     log = _drop_files(odd, "reading_log", tmp_path / "log", _offset_cuts(odd), "offset", late_copies=200)
     store = read_table(spark, odd, "reading_store")
