@@ -57,7 +57,7 @@ def reading_log_backfill(spark: SparkSession, data_dir: str, starts=None) -> Dat
 def device_board_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh of the JSON board export from the newest table version."""
     export = run_dir(spark, "device_board_refresh") + "/export"
-    return storeplan.refresh_board_export(spark, table_path(data_dir, "reading_store"), export, 0)
+    return storeplan.refresh_board_export(spark, table_path(data_dir, "reading_store"), export)
 
 
 def stream_topic_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,16 +36,18 @@ def board_json(readings: DataFrame) -> DataFrame:
 def merge_readings(store: DataFrame, messages: DataFrame) -> DataFrame:
     """Upsert messages into the store: one row per device, the newest by ``seq``.
 
-    Ties on ``seq`` go to the higher partition, then the later topic name; a
-    stored row ranks below any message with the same ``seq``. Whole rows are
-    replaced, fields included; stored devices never messaged stay unchanged.
-    ``stored_at`` is kept for stored rows and is the write time for new ones.
+    Ties on ``seq`` go to the higher partition, then the later topic name; stored
+    rows carry the position they came from, so the result does not depend on how
+    messages are batched. A stored row without a position ranks below any message
+    with the same ``seq``, and a message that is stored already changes nothing.
+    Whole rows are replaced, fields included; stored devices never messaged stay
+    unchanged. ``stored_at`` is the time when a row was first written.
     """
-    stored_at = F.col("stored_at") if "stored_at" in store.columns else F.lit(None).cast("timestamp")
-    stored = store.select(*READING_FIELDS, "seq", F.lit(-1).alias("partition"), F.lit("").alias("topic"),
-                          stored_at.alias("stored_at"))
+    optional = lambda name, kind: F.col(name) if name in store.columns else F.lit(None).cast(kind)
+    stored = store.select(*READING_FIELDS, "seq", F.coalesce(optional("partition", "int"), F.lit(-1)).alias("partition"),
+                          F.coalesce(optional("topic", "string"), F.lit("")).alias("topic"),
+                          optional("stored_at", "timestamp").alias("stored_at"), F.lit(1).alias("is_stored"))
     incoming = messages.select(*READING_FIELDS, "seq", "partition", "topic",
-                               F.current_timestamp().alias("stored_at"))
-    merged = latest_per_key(stored.unionByName(incoming), "system_id", RECENCY,
-                            READING_FIELDS + ["seq", "stored_at"])
-    return merged.select(*READING_FIELDS, "seq", "stored_at")
+                               F.current_timestamp().alias("stored_at"), F.lit(0).alias("is_stored"))
+    columns = [*READING_FIELDS, "seq", "stored_at", "partition", "topic"]
+    return latest_per_key(stored.unionByName(incoming), "system_id", [*RECENCY, "is_stored"], columns).select(*columns)

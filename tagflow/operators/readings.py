@@ -103,15 +103,19 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str], columns: list[st
     )
 
 
+def valid_messages(log: DataFrame) -> DataFrame:
+    """Valid readings with their position, copies of a position included; payloads are never shuffled."""
+    judged = keep_where(judge_readings(log.select(*POSITION, "value")), "is_valid")
+    return judged.select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
+
+
 def latest_readings(log: DataFrame) -> DataFrame:
     """Each device's last valid reading, as overwriting inserts by device would leave it.
 
     Newest is the highest offset, ties going to the higher partition and then
     the later topic name. Copies need no dedup here: they tie exactly.
     """
-    judged = keep_where(judge_readings(log.select(*POSITION, "value")), "is_valid")
-    rows = judged.select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
-    latest = latest_per_key(rows, "system_id", RECENCY, READING_FIELDS + ["seq"])
+    latest = latest_per_key(valid_messages(log), "system_id", RECENCY, READING_FIELDS + ["seq"])
     return latest.select(*READING_FIELDS, "seq")
 
 

@@ -101,7 +101,8 @@ STORE_SCHEMA = T.StructType(
         T.StructField("stored_at", T.TimestampType()),
     ]
 )
-STORE_KEY_COLUMNS = READING_FIELDS + ["seq"]
+# As versions keep it: with the log position behind each row, null for rows from elsewhere.
+POSITIONED_STORE_SCHEMA = T.StructType([*STORE_SCHEMA, T.StructField("partition", T.IntegerType()), T.StructField("topic", T.StringType())])
 
 TABLE_SCHEMAS = {
     "reading_log": RECORD_SCHEMA,

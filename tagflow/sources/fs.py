@@ -30,6 +30,46 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When ``path`` was last written, in milliseconds."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file whole; empty if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file; False if another writer has created it first."""
+    fs, p = _fs(spark, path)
+    try:
+        stream = fs.create(p, False)
+    except Exception as e:
+        if fs.exists(p):
+            return False
+        raise e
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    return True
+
+
 def split_path(path: str) -> tuple[str, str]:
     """Parent folder and last name of a path."""
     path = path.rstrip("/")

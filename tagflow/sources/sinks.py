@@ -1,9 +1,11 @@
 """Sinks: publishing records to a log topic, and idempotent per-batch folders.
 
 The file transport writes each micro-batch into its own committed folder
-``batch=<id>-<attempt>`` under the sink; a batch id that already has a committed
-folder writes nothing new, and a failed attempt's folder is ignored by readers. The
-Kafka transport needs the Kafka connector; it is at-least-once and untested here.
+``batch=<id>-<writer>-<attempt>`` under the sink. The writer is the streaming query, by
+the id that its checkpoint keeps. A batch that the same query has committed before
+writes nothing new; batches of other queries are never taken for it. A failed
+attempt's folder is ignored by readers. The Kafka transport needs the Kafka
+connector; it is at-least-once and untested here.
 """
 
 from __future__ import annotations
@@ -16,28 +18,41 @@ from pyspark.sql import functions as F
 
 from tagflow.sources import fs
 
-_BATCH = re.compile(r"\Abatch=(\d+)-([0-9a-f]+)\Z")
+_BATCH = re.compile(r"\Abatch=(\d+)-(\w+)-([0-9a-f]+)\Z")
 
 
-def committed_batch_ids(spark, sink_dir: str) -> dict[int, str]:
-    """Batch id -> one committed folder for it."""
-    out: dict[int, str] = {}
-    for name in fs.list_dirs(spark, sink_dir):
-        m = _BATCH.match(name)
-        if m and fs.exists(spark, f"{sink_dir}/{name}/_SUCCESS"):
-            out.setdefault(int(m.group(1)), f"{sink_dir}/{name}")
-    return out
+def writer_id(spark) -> str:
+    """The running streaming query, the same after a restart; ``direct`` outside of one."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return query.replace("-", "") if query else "direct"
+
+
+def _committed(spark, sink_dir: str, newest_only: bool = False) -> list[tuple[int, str, str]]:
+    """(batch id, writer, folder) of committed batches in order, one folder for each; or each writer's last one."""
+    out: dict[tuple[str, int], str] = {}
+    done: set[str] = set()
+    found = [m for name in fs.list_dirs(spark, sink_dir) if (m := _BATCH.match(name))]
+    for m in sorted(found, key=lambda m: int(m[1]), reverse=True):
+        if (m[2], int(m[1])) not in out and m[2] not in done and fs.exists(spark, f"{sink_dir}/{m[0]}/_SUCCESS"):
+            out[m[2], int(m[1])] = f"{sink_dir}/{m[0]}"
+            done |= {m[2]} if newest_only else set()
+    return sorted((batch, writer, path) for (writer, batch), path in out.items())
+
+
+def committed_folder(spark, sink_dir: str, batch_id: int) -> str | None:
+    """The folder in which this writer has committed ``batch_id``; checks only that batch's attempts."""
+    sink_dir = sink_dir.rstrip("/")
+    prefix = f"batch={batch_id:020d}-{writer_id(spark)}-"
+    return next((f"{sink_dir}/{name}" for name in fs.list_dirs(spark, sink_dir)
+                 if name.startswith(prefix) and fs.exists(spark, f"{sink_dir}/{name}/_SUCCESS")), None)
 
 
 def is_batch_committed(spark, sink_dir: str, batch_id: int) -> bool:
-    """Whether ``batch_id`` has a committed folder; checks only that batch's attempts."""
-    prefix = f"batch={batch_id:020d}-"
-    return any(fs.exists(spark, f"{sink_dir}/{name}/_SUCCESS")
-               for name in fs.list_dirs(spark, sink_dir) if name.startswith(prefix))
+    return committed_folder(spark, sink_dir, batch_id) is not None
 
 
 def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> bool:
-    """Write one micro-batch to its own folder; False when it was already committed.
+    """Write one micro-batch to its own folder; False when this writer had committed it already.
 
     Each attempt writes a fresh folder; one that failed before its commit mark
     is ignored by readers.
@@ -46,29 +61,34 @@ def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> bool:
     sink_dir = sink_dir.rstrip("/")
     if is_batch_committed(spark, sink_dir, batch_id):
         return False
-    df.write.mode("errorifexists").parquet(f"{sink_dir}/batch={batch_id:020d}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(f"{sink_dir}/batch={batch_id:020d}-{writer_id(spark)}-{uuid.uuid4().hex[:8]}")
     return True
 
 
-def committed_batches(spark, sink_dir: str) -> list[str]:
-    ids = committed_batch_ids(spark, sink_dir.rstrip("/"))
-    return [ids[i] for i in sorted(ids)]
-
-
 def read_batches(spark, sink_dir: str, schema) -> DataFrame:
     """All committed batches of a sink as one frame (empty when there are none)."""
-    paths = committed_batches(spark, sink_dir)
+    paths = [path for *_, path in _committed(spark, sink_dir.rstrip("/"))]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
 def read_last_batch(spark, sink_dir: str, schema) -> DataFrame:
-    """The newest committed batch of a sink (a complete-mode result)."""
-    paths = committed_batches(spark, sink_dir)
-    if not paths:
+    """The batch of a sink that was committed last, by whichever writer (a complete-mode result)."""
+    last = _committed(spark, sink_dir.rstrip("/"), newest_only=True)
+    if not last:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
+    path = max(last, key=lambda x: (fs.modified(spark, f"{x[2]}/_SUCCESS"), x[0]))[2]
+    return spark.read.schema(schema).parquet(path)
+
+
+def next_offset(spark, sink_dir: str) -> int:
+    """An offset above all that a log topic's folder holds; each writer's last batch has its highest one."""
+    paths = [path for *_, path in _committed(spark, sink_dir.rstrip("/"), newest_only=True)]
+    if not paths:
+        return 0
+    highest = spark.read.schema("offset long").parquet(*paths).agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
 
 
 def as_records(df: DataFrame, topic: str, value: str = "value", key: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagflow.plans.store import refresh_board_export
+from tagflow.plans.store import batch_source, refresh_board_export
 
 REFRESH_EVERY = "5 seconds"
 
@@ -21,7 +21,7 @@ def stream_device_board(spark: SparkSession, table: str, export_dir: str, checkp
     clock = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def refresh(_: DataFrame, batch_id: int) -> None:
-        refresh_board_export(spark, table, export_dir, batch_id)
+        refresh_board_export(spark, table, export_dir, batch_source(spark, batch_id))
 
     return (clock.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
             .trigger(processingTime=every).start())

@@ -67,7 +67,7 @@ def stream_ble_poll_readings(spark: SparkSession, reads_path: str, scans: DataFr
         sinks.write_batch(batch.select(*READING_OUTPUT_COLUMNS), out_dir, batch_id)
         if publish_dir:
             written = batch.sparkSession.read.schema(READING_OUTPUT).parquet(
-                sinks.committed_batch_ids(batch.sparkSession, out_dir.rstrip("/"))[batch_id])
+                sinks.committed_folder(batch.sparkSession, out_dir, batch_id))
             payloads = devices.encode_readings(written)
             sinks.publish(sinks.as_records(payloads, READINGS_TOPIC, "payload"), READINGS_TOPIC,
                           publish_dir, batch_id)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagflow.operators import board, readings, series
+from tagflow.operators import readings, series
 from tagflow.operators.layout import keep_where
 from tagflow.operators.archive import ARCHIVE_SCHEMA, archive_documents, new_documents
 from tagflow.operators.series import ALPHA
-from tagflow.plans.store import commit_merge, refresh_board_export, seed_table
+from tagflow.plans.store import batch_source, commit_merge, refresh_board_export, seed_table
 from tagflow.schemas import MEASUREMENTS
 from tagflow.sources import sinks
 from tagflow.sources.log import topic_source
-from tagflow.sources.store import is_committed, newest_version, snapshot_scan, write_version
+from tagflow.sources.store import newest_version, version_of, write_version
 from tagflow.streaming.runner import with_trigger
 
 POSITION = ["topic", "partition", "offset"]
@@ -57,23 +59,24 @@ def validated_reading_ingest(spark: SparkSession, log_path: str, store: DataFram
 
     Each micro-batch is validated once: rejects go to the quarantine with their
     reason and log position, and valid readings are upserted by device into a
-    new committed table version numbered after the batch. A replayed batch id
-    finds its version and quarantine already committed and writes nothing.
+    new committed table version. A replayed batch finds its version and quarantine
+    already committed and writes nothing; other writers of the table lose nothing.
     With ``board_export_dir`` the board export is refreshed after each version.
     """
     seed_table(store, table_dir)
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        judged = readings.judge_readings(batch.select(*POSITION, "value").distinct()).persist()
+        judged = readings.judge_readings(batch.select(*POSITION, "value")).persist()
         try:
-            rejects = judged.filter(~F.col("is_valid")).select(*POSITION, "reason", "payload")
+            rejects = judged.filter(~F.col("is_valid")).select(*POSITION, "reason", "payload").distinct()
             sinks.write_batch(rejects, quarantine_dir, batch_id)
             valid = judged.filter(F.col("is_valid")).select(
                 "topic", "partition", F.col("offset").alias("seq"), *readings.READING_FIELDS)
-            version = commit_merge(batch.sparkSession, table_dir, valid, version=batch_id + 1)
+            source = batch_source(batch.sparkSession, batch_id)
+            commit_merge(batch.sparkSession, table_dir, valid, source)
             if board_export_dir:
-                refresh_board_export(batch.sparkSession, table_dir, board_export_dir, version)
+                refresh_board_export(batch.sparkSession, table_dir, board_export_dir, source)
         finally:
             judged.unpersist()
 
@@ -110,7 +113,8 @@ def stream_smooth_readings(spark: SparkSession, log_path: str, out_dir: str, che
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if sinks.is_batch_committed(session, out_dir, batch_id) and is_committed(session, state_dir, batch_id + 1):
+        source = batch_source(session, batch_id)
+        if version_of(session, state_dir, source) is not None:
             return
         newest = newest_version(session, state_dir)
         state = (session.read.schema(series.SERIES_STATE_SCHEMA).parquet(newest[1]) if newest
@@ -119,7 +123,7 @@ def stream_smooth_readings(spark: SparkSession, log_path: str, out_dir: str, che
         try:
             rows, new_state = series.series_step(typed, state, alpha)
             sinks.write_batch(rows.select(*[c.split()[0] for c in SMOOTH_OUTPUT.split(", ")]), out_dir, batch_id)
-            write_version(new_state, state_dir, batch_id + 1)
+            write_version(new_state, state_dir, newest[0] + 1 if newest else 0, source)
         finally:
             typed.unpersist()
 
@@ -137,19 +141,20 @@ def raw_message_archive(spark: SparkSession, log_path: str, archive_dir: str, ch
     """Archive every message of the chosen topics as one document with a replay-stable id.
 
     The archive is append-only. Each batch keeps only ids the archive lacks; the
-    anti-join reads only archived documents of the batch's topics at or above
-    its lowest offset, which is all a replay can overlap.
+    anti-join reads only archived documents at or above the batch's lowest offset
+    in each log partition, which is all a replay can overlap.
     """
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         docs = archive_documents(batch).persist()
         try:
-            bounds = docs.agg(F.min("offset").alias("lo"), F.collect_set("topic").alias("topics")).first()
-            if bounds is None or bounds["lo"] is None:
+            bounds = docs.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
+            if not bounds:
                 return
-            archived = archive_table(batch.sparkSession, archive_dir).filter(
-                F.col("topic").isin(list(bounds["topics"])) & (F.col("offset") >= F.lit(bounds["lo"])))
+            overlap = reduce(or_, [(F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]) & (F.col("offset") >= b["low"])
+                                   for b in bounds])
+            archived = archive_table(batch.sparkSession, archive_dir).filter(overlap)
             sinks.write_batch(new_documents(docs, archived), archive_dir, batch_id)
         finally:
             docs.unpersist()
@@ -161,7 +166,3 @@ def raw_message_archive(spark: SparkSession, log_path: str, archive_dir: str, ch
 def archive_table(spark: SparkSession, archive_dir: str) -> DataFrame:
     return sinks.read_batches(spark, archive_dir, ARCHIVE_SCHEMA)
 
-
-def board_view(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The board of the newest committed table version."""
-    return board.device_board(snapshot_scan(spark, table_dir))

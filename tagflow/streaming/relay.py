@@ -4,10 +4,9 @@ Each micro-batch writes its relayed records and its rejects into committed
 per-batch folders, and the checkpoint records which inbox files were consumed,
 so a restart relays nothing twice.
 
-On the file transport the relayed records get a log position: the partition
-is the Spark partition that wrote it, and the offset is the batch id in the
-high bits plus the row's place in that partition, so offsets rise with arrival
-within a partition. The timestamp is the time the bridge received the message.
+On the file transport the relayed records get a log position. Offsets go on above
+the highest one in the topic and rise with the time the bridge received the message,
+which is also the record's timestamp; the partition is the Spark partition that wrote it.
 """
 
 from __future__ import annotations
@@ -19,24 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tagflow.functions.text import is_ascii_bytes, is_valid_utf8
 from tagflow.functions.json_reading import with_reading_verdict
 from tagflow.operators import relay
-from tagflow.plans.store import commit_merge, seed_table
+from tagflow.operators.readings import valid_messages
+from tagflow.plans.store import batch_source, commit_merge, current_table, seed_table
 from tagflow.schemas import INBOX_SCHEMA, READING_FIELDS, RECORD_COLUMNS, RECORD_SCHEMA
 from tagflow.sources import sinks
 from tagflow.sources.tables import stream_parquet
 from tagflow.streaming.runner import with_trigger
 
-_ROW_BITS = 33
 
-
-def with_log_position(records: DataFrame, batch_id: int, received_at: str = "received_at",
+def with_log_position(records: DataFrame, first_offset: int, received_at: str = "received_at",
                       keep: list[str] | None = None) -> DataFrame:
     """Give relayed records a partition, an offset and a timestamp (file transport)."""
-    part = F.spark_partition_id()
-    row = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_BITS)
-    return records.select(
+    return records.orderBy(received_at).select(
         "key", "value", "topic",
-        part.alias("partition"),
-        (F.lit(batch_id).cast("long") * F.lit(1 << _ROW_BITS) + row).alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        (F.lit(first_offset).cast("long") + F.monotonically_increasing_id()).alias("offset"),
         F.col(received_at).alias("timestamp"),
         F.lit(0).alias("timestampType"),
         *(keep or []),
@@ -57,8 +53,9 @@ def _relay_query(spark: SparkSession, inbox_path: str, log_dir: str, rejects_dir
         rows = relay.inbox_topic(batch, source).withColumn("_ok", F.coalesce(accept(F.col("payload")), F.lit(False)))
         rows = rows.persist()
         try:
-            records = with_log_position(_records_with_time(rows.filter("_ok"), target), batch_id)
-            sinks.write_batch(records, f"{log_dir.rstrip('/')}/topic={target}", batch_id)
+            log = f"{log_dir.rstrip('/')}/topic={target}"
+            records = with_log_position(_records_with_time(rows.filter("_ok"), target), sinks.next_offset(batch.sparkSession, log))
+            sinks.write_batch(records, log, batch_id)
             sinks.write_batch(rows.filter(~F.col("_ok")).drop("_ok"), rejects_dir, batch_id)
         finally:
             rows.unpersist()
@@ -94,7 +91,8 @@ def mqtt_validated_relay(spark: SparkSession, inbox_path: str, log_dir: str, qua
         try:
             valid = judged.filter("is_valid").select(
                 "topic", F.lit(None).cast("binary").alias("key"), "value", "received_at")
-            sinks.write_batch(with_log_position(valid, batch_id), f"{log_dir.rstrip('/')}/topic={target}", batch_id)
+            log = f"{log_dir.rstrip('/')}/topic={target}"
+            sinks.write_batch(with_log_position(valid, sinks.next_offset(batch.sparkSession, log)), log, batch_id)
             sinks.write_batch(judged.filter(~F.col("is_valid")), quarantine_dir, batch_id)
         finally:
             judged.unpersist()
@@ -118,8 +116,9 @@ def mqtt_to_store(spark: SparkSession, inbox_path: str, store: DataFrame, log_di
     """Carry readings end to end: inbox → validated relay into the log → readings table.
 
     Each micro-batch writes its valid messages to the log topic with their log
-    positions, quarantines the rest, and upserts the valid readings (``seq`` is
-    the assigned offset) into table version ``batch_id + 1``.
+    positions, quarantines the rest, and upserts the valid readings into the table.
+    ``seq`` is the assigned offset; it goes on above all that the table and the topic
+    hold, so that a newer message replaces what is stored for its device.
     """
     seed_table(store, table_dir)
     inbox = stream_parquet(spark, inbox_path, INBOX_SCHEMA, max_files_per_trigger)
@@ -129,14 +128,16 @@ def mqtt_to_store(spark: SparkSession, inbox_path: str, store: DataFrame, log_di
         rows = rows.select(F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"),
                            F.col("payload").alias("value"), "received_at", "is_valid", "reason",
                            *READING_FIELDS).persist()
-        valid = with_log_position(rows.filter("is_valid"), batch_id, keep=READING_FIELDS).persist()
+        log, session = f"{log_dir.rstrip('/')}/topic={target}", batch.sparkSession
+        stored = current_table(session, table_dir).agg(F.max("seq")).first()[0]
+        first = max(sinks.next_offset(session, log), 0 if stored is None else stored + 1)
         try:
-            sinks.write_batch(valid.select(*RECORD_COLUMNS), f"{log_dir.rstrip('/')}/topic={target}", batch_id)
+            sinks.write_batch(with_log_position(rows.filter("is_valid"), first), log, batch_id)
+            # Read back, so that a replay merges the offsets it gave the first time.
+            valid = valid_messages(session.read.schema(RECORD_SCHEMA).parquet(sinks.committed_folder(session, log, batch_id)))
             sinks.write_batch(rows.filter(~F.col("is_valid")).drop(*READING_FIELDS), quarantine_dir, batch_id)
-            readings = valid.select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
-            commit_merge(batch.sparkSession, table_dir, readings, version=batch_id + 1)
+            commit_merge(session, table_dir, valid, batch_source(session, batch_id))
         finally:
-            valid.unpersist()
             rows.unpersist()
 
     writer = inbox.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -120,7 +120,7 @@ def test_replay_start_positions(spark, odd):
 
 
 def test_board_export_has_sorted_keys_and_nulls(spark, odd, tmp_path):
-    out = plan.refresh_board_export(spark, f"{odd}/reading_store.parquet", str(tmp_path / "e"), 0).collect()
+    out = plan.refresh_board_export(spark, f"{odd}/reading_store.parquet", str(tmp_path / "e")).collect()
     src = {r["system_id"]: r for r in brute.rows(odd, "reading_store")}
     assert len(out) == len(src)
     for r in out:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,8 +16,11 @@ from tagflow.jobs import devices as device_jobs
 from tagflow.jobs import logs as log_jobs
 from tagflow.jobs import readings as reading_jobs
 from tagflow.operators import devices, readings
-from tagflow.schemas import RECORD_SCHEMA
+from tagflow.operators.readings import valid_messages
+from tagflow.plans.store import commit_merge, seed_table
+from tagflow.schemas import INBOX_SCHEMA, RECORD_SCHEMA, STORE_SCHEMA
 from tagflow.sources import sinks
+from tagflow.sources.store import snapshot_scan
 from tagflow.sources.tables import read_table
 from tagflow.streaming import devices as sdevices
 from tagflow.streaming import metrics as smetrics
@@ -188,7 +193,7 @@ def test_validated_ingest_equals_batch_merge(spark, odd, tmp_path):
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     drain(sreadings.validated_reading_ingest(spark, log, store, table, quarantine, str(tmp_path / "ck"),
                                              trigger="available-now", max_files_per_trigger=1))
-    got = {r["system_id"]: r for r in sreadings.snapshot_scan(spark, table).collect()}
+    got = {r["system_id"]: r for r in snapshot_scan(spark, table).collect()}
     expect = {r["system_id"]: dict(r) for r in brute.rows(odd, "reading_store")}
     for sid, e in brute.latest_valid(brute.rows(odd, "reading_log")).items():
         if sid not in expect or e["seq"] > expect[sid]["seq"]:
@@ -288,10 +293,10 @@ def test_validated_ingest_restarts_from_checkpoint(spark, odd, tmp_path):
 
     arrive(list(enumerate(files))[:2])
     run().stop()
-    first_versions = len(sreadings.snapshot_scan(spark, table).collect())
+    first_versions = len(snapshot_scan(spark, table).collect())
     arrive(list(enumerate(files))[2:])
     run().stop()
-    got = {r["system_id"]: r["seq"] for r in sreadings.snapshot_scan(spark, table).collect()}
+    got = {r["system_id"]: r["seq"] for r in snapshot_scan(spark, table).collect()}
     expect = {r["system_id"]: r["seq"] for r in brute.rows(odd, "reading_store")}
     for sid, e in brute.latest_valid(brute.rows(odd, "reading_log")).items():
         if sid not in expect or e["seq"] > expect[sid]:
@@ -300,3 +305,82 @@ def test_validated_ingest_restarts_from_checkpoint(spark, odd, tmp_path):
     assert got == expect
     n_rejects = sum(1 for r in brute.positions(brute.rows(odd, "reading_log")) if brute.judge(r["value"])[2])
     assert sreadings.quarantined(spark, quarantine).count() == n_rejects
+
+
+def _message(system_id: str, partition: int, offset: int, light: str = "5 Lux") -> tuple:
+    value = json.dumps({"system_id": system_id, "model_number": "m", "battery_level": "9 %", "ambient_temperature": "1 deg",
+                        "humidity": "2 %rH", "pressure": "3 mbar", "light": light})
+    return (None, bytearray(value.encode()), "lab.readings", partition, offset, datetime(2026, 3, 2), 0)
+
+
+def _drop(spark, folder, name: str, rows: list[tuple], schema=RECORD_SCHEMA) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def _stored(spark, table: str) -> dict:
+    return {r["system_id"]: r["seq"] for r in snapshot_scan(spark, table).collect()}
+
+
+def test_writers_of_one_table_keep_each_others_rows(spark, odd, tmp_path):
+    table, log = str(tmp_path / "t"), tmp_path / "log"
+    empty = spark.createDataFrame([], STORE_SCHEMA)
+    ingest = lambda: drain(sreadings.validated_reading_ingest(
+        spark, f"{log}/*", empty, table, str(tmp_path / "q"), str(tmp_path / "ck"), trigger="available-now"))
+    _drop(spark, log, "1", [_message("a", 0, 1)])
+    ingest()
+    commit_merge(spark, table, valid_messages(spark.createDataFrame([_message("b", 0, 2)], RECORD_SCHEMA)))
+    _drop(spark, log, "2", [_message("c", 0, 3)])
+    ingest()
+    assert _stored(spark, table) == {"a": 1, "b": 2, "c": 3}
+
+
+@pytest.mark.parametrize("order", [(5, 3), (3, 5)])
+def test_ties_do_not_depend_on_batches(spark, tmp_path, order):
+    table = str(tmp_path / "t")
+    seed_table(spark.createDataFrame([], STORE_SCHEMA), table)
+    for partition in (*order, *order):
+        commit_merge(spark, table, valid_messages(spark.createDataFrame([_message("a", partition, 1, f"{partition} Lux")], RECORD_SCHEMA)))
+    assert [r["light"] for r in snapshot_scan(spark, table).collect()] == ["5 Lux"]
+
+
+def test_merging_again_keeps_the_time_of_storing(spark, tmp_path):
+    table = str(tmp_path / "t")
+    seed_table(spark.createDataFrame([], STORE_SCHEMA), table)
+    times = []
+    for _ in range(2):
+        commit_merge(spark, table, valid_messages(spark.createDataFrame([_message("a", 0, 1)], RECORD_SCHEMA)))
+        times.append(snapshot_scan(spark, table).first()["stored_at"])
+    assert times[0] == times[1]
+
+
+def test_archive_with_new_checkpoint_adds_what_is_new(spark, tmp_path):
+    log, archive = tmp_path / "log", str(tmp_path / "a")
+    _drop(spark, log, "1", [_message("a", 0, 1)])
+    drain(sreadings.raw_message_archive(spark, f"{log}/*", archive, str(tmp_path / "ck1")))
+    _drop(spark, log, "2", [_message("a", 0, 2), _message("a", 1, 0)])
+    drain(sreadings.raw_message_archive(spark, f"{log}/*", archive, str(tmp_path / "ck2")))
+    found = sorted((r["partition"], r["offset"]) for r in sreadings.archive_table(spark, archive).collect())
+    assert found == [(0, 1), (0, 2), (1, 0)]
+
+
+def _received(minute: int, light: str, topic: str = "env/readings") -> tuple:
+    return (datetime(2026, 3, 2, 0, minute), "bridge", topic, _message("a", 0, 0, light)[1], 0, False, False, 0)
+
+
+def test_relays_into_one_topic_keep_both_inputs(spark, tmp_path):
+    inbox, log = tmp_path / "in", str(tmp_path / "log")
+    _drop(spark, inbox, "1", [_received(1, "1 Lux"), _received(2, "2 Lux", "env/readings/test")], INBOX_SCHEMA)
+    for n, source in enumerate(("env/readings", "env/readings/test")):
+        drain(srelay.mqtt_log_relay(spark, f"{inbox}/*", log, str(tmp_path / f"r{n}"), str(tmp_path / f"ck{n}"), source, "out"))
+    rows = srelay.relayed_log(spark, log, "out").collect()
+    assert len(rows) == 2 and len({r["offset"] for r in rows}) == 2
+
+
+def test_newest_inbox_reading_replaces_the_stored_one(spark, tmp_path):
+    inbox, table = tmp_path / "in", str(tmp_path / "t")
+    _drop(spark, inbox, "1", [_received(9, "9 Lux")], INBOX_SCHEMA)
+    _drop(spark, inbox, "2", [_received(3, "3 Lux")], INBOX_SCHEMA)
+    store = spark.createDataFrame([("a", "m", "1 %", "t", "h", "p", "0 Lux", 10_000_000, None)], STORE_SCHEMA)
+    drain(srelay.mqtt_to_store(spark, f"{inbox}/*", store, str(tmp_path / "log"), str(tmp_path / "q"), table, str(tmp_path / "ck")))
+    row = snapshot_scan(spark, table).first()
+    assert row["light"] == "9 Lux" and row["seq"] > 10_000_000
