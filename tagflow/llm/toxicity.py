@@ -34,6 +34,8 @@ PATTERNS = [(a, b, c, DECAY ** (c - 3)) for c in range(3, SPAN + 1) for a in ran
 #: Size of the table that the subsequences are hashed into.
 KEY_BITS = 20
 LONGEST_WORD = 40
+#: Longer lists are scored in parts, which bounds memory.
+WORDS_AT_ONCE = 10_000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -85,6 +87,8 @@ def margins(words: Sequence[str], weights: np.ndarray, offset: float) -> np.ndar
     """Signed distance of each word from the machine's boundary."""
     if not len(words):
         return np.zeros(0)
+    if len(words) > WORDS_AT_ONCE:
+        return np.concatenate([margins(words[at:at + WORDS_AT_ONCE], weights, offset) for at in range(0, len(words), WORDS_AT_ONCE)])
     lengths, found = _keys(words)
     total = np.zeros(len(words))
     for owner, keys, weight in found:
@@ -103,13 +107,13 @@ def _kernel(words: Sequence[str], landmarks: Sequence[str]) -> tuple[np.ndarray,
         np.add.at(vectors, (column[keys], owner), weight)
     vectors /= _norms(lengths)
     out = np.zeros((len(words), len(landmarks)))
-    for at in range(0, len(words), 2000):
-        part = words[at:at + 2000]
+    for at in range(0, len(words), 200):
+        part = words[at:at + 200]
         lengths, found = _keys(part)
         sums = np.zeros((len(part), len(held) + 1))
         for owner, keys, weight in found:
             np.add.at(sums, (owner, column[keys]), weight)
-        out[at:at + 2000] = sums @ vectors / _norms(lengths)[:, None]
+        out[at:at + 200] = sums @ vectors / _norms(lengths)[:, None]
     return out, vectors[:-1], held
 
 
