@@ -50,3 +50,8 @@ def device_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_devices(spark: SparkSession, data_dir: str, text: str = BOARD_SEARCH_TEXT) -> DataFrame:
     """Stored devices whose id contains ``text``, ignoring case."""
     return board.search_devices(board.device_board(read_table(spark, data_dir, "reading_store")), text)
+
+
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each device's stored row agrees with the log, so that lost messages are noticed."""
+    return board.store_audit(read_table(spark, data_dir, "reading_store"), read_table(spark, data_dir, "reading_log"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.readings import RECENCY, latest_per_key
+from tagflow.operators.readings import RECENCY, latest_per_key, latest_readings
 from tagflow.schemas import BOARD_FIELDS, READING_FIELDS
 
 
@@ -51,3 +51,21 @@ def merge_readings(store: DataFrame, messages: DataFrame) -> DataFrame:
                                F.current_timestamp().alias("stored_at"), F.lit(0).alias("is_stored"))
     columns = [*READING_FIELDS, "seq", "stored_at", "partition", "topic"]
     return latest_per_key(stored.unionByName(incoming), "system_id", [*RECENCY, "is_stored"], columns).select(*columns)
+
+
+def store_audit(store: DataFrame, log: DataFrame) -> DataFrame:
+    """Compare the stored row of each device with its latest valid message in the log.
+
+    ``status`` is 'missing' (only the log has the device), 'unlogged' (only the store does),
+    'behind' or 'ahead' (the stored row is older or newer than the log's), 'different'
+    (same position, other text in some field) or 'current'. Both sides are reduced to one
+    row per device before the join, so no device is hot in it.
+    """
+    fields = [f for f in READING_FIELDS if f != "system_id"]
+    side = lambda rows, seq: rows.select("system_id", F.col("seq").alias(seq), F.struct(*fields).alias(f"_{seq}"))
+    stored = side(latest_per_key(store, "system_id", ["seq", *fields], [*READING_FIELDS, "seq"]), "stored_seq")
+    both = stored.join(side(latest_readings(log), "log_seq"), "system_id", "full")
+    status = (F.when(F.col("_stored_seq").isNull(), "missing").when(F.col("_log_seq").isNull(), "unlogged")
+              .when(F.col("stored_seq") < F.col("log_seq"), "behind").when(F.col("stored_seq") > F.col("log_seq"), "ahead")
+              .when(F.col("_stored_seq").eqNullSafe(F.col("_log_seq")), "current").otherwise("different"))
+    return both.select("system_id", status.alias("status"), "stored_seq", "log_seq")

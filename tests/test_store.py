@@ -11,7 +11,7 @@ import brute
 from tagflow.jobs import readings as reading_jobs
 from tagflow.operators import board
 from tagflow.plans import store as plan
-from tagflow.schemas import STORE_SCHEMA
+from tagflow.schemas import READING_FIELDS, RECORD_SCHEMA, STORE_SCHEMA
 from tagflow.sources import log as logsrc
 from tagflow.sources import store
 from tagflow.sources.tables import read_table
@@ -160,3 +160,22 @@ def test_snapshot_json_lines(spark, odd, tmp_path):
     for obj in lines:
         assert list(obj) == sorted(brute.FIELDS)
         assert obj == {f: src[obj["system_id"]][f] for f in brute.FIELDS}
+
+
+def test_store_audit_names_each_kind_of_difference(spark):
+    def fields(device, light="5 Lux"):
+        return [device, "m", "90 %", "1 deg", "2 %rH", "3 mbar", light]
+
+    def message(offset, device, light="5 Lux"):
+        value = json.dumps(dict(zip(READING_FIELDS, fields(device, light))))
+        return (None, bytearray(value, "utf-8"), "t", 0, offset, None, 0)
+
+    log = [message(1, "current"), message(9, "behind"), message(1, "ahead"), message(1, "different"), message(1, "null"),
+           message(4, "missing"), message(2, "missing"), message(4, "missing")]
+    store = [[*fields("current"), 1, None], [*fields("behind"), 8, None], [*fields("ahead"), 2, None],
+             [*fields("different", "6 Lux"), 1, None], [*fields("null", None), 1, None], [*fields("unlogged"), 7, None]]
+    found = board.store_audit(spark.createDataFrame(store + store[:1], STORE_SCHEMA), spark.createDataFrame(log, RECORD_SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {
+        ("current", "current", 1, 1), ("behind", "behind", 8, 9), ("ahead", "ahead", 2, 1), ("different", "different", 1, 1),
+        ("null", "different", 1, 1), ("missing", "missing", None, 4), ("unlogged", "unlogged", 7, None)}
+    assert found.count() == 7
