@@ -1,8 +1,8 @@
 """Fingerprints of documents that add up over paragraphs.
 
 A document is taken as a multiset of paragraphs. Each paragraph has a wide
-vector: sums of hashes, modulo 2**32, of the whole paragraph and of its runs of
-three words. A document's fingerprint is the sum of these vectors, so the order of
+vector: sums of hashes, modulo 2**32, of the whole paragraph and of the runs of
+three words that start at each of its words. A document's fingerprint is the sum of these vectors, so the order of
 paragraphs doesn't matter, equal multisets have equal fingerprints, and a paragraph
 is put in or taken out by adding or subtracting its vector. The hash bits of the word
 runs also make the angle between two fingerprints tell how much they share.
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 N_WHOLE = 4
 #: Each hash of a word run counts bits in 64 places, two to a sum.
 N_SUMS = 32
-WORD_RUN = r"\S+(?:[^\S\n]+\S+){0,2}"
+#: Matches before each word and captures it with the two behind it, as far as the paragraph has them.
+WORD_RUN = r"(?<!\S)(?=(\S+(?:[^\S\n]+\S+){0,2}))"
+#: So many runs are first counted in eight places to a sum, a byte each.
+RUNS_PER_PART = 127
 LOW = 0xFFFFFFFF
 
 
@@ -39,15 +42,19 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "vector")
              lambda h: h["b"].bitwiseAND(F.lit(LOW)), lambda h: F.shiftrightunsigned(h["b"], 32)]
     total = lambda part: _modulo(F.aggregate("_whole", F.lit(0).cast("long"), lambda n, h: n + part(h)))
     sums = [total(part) for part in parts]
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_RUN), F.lit(0))
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_RUN), F.lit(1))
 
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_whole", whole)
+    # Sums are made before the runs become rows, or they would be made anew for each run.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_whole", whole).withColumn("_sums", F.array(*sums))
     kept = [c for c in docs.columns if c != text]
-    rows = rows.select("_row", *kept, F.array(*sums).alias("_sums"), F.explode_outer(runs).alias("_run"))
-    rows = rows.withColumn("_hash", F.when(F.col("_run").isNotNull(), F.xxhash64("_run"))).drop("_run")
-    pair = F.lit(1 << 32 | 1)
-    bits = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(pair)).alias(f"_{i}") for i in range(N_SUMS)]
-    added = rows.groupBy("_row", *kept, "_sums").agg(F.count("_hash").alias("_n"), *bits)
+    rows = rows.select("_row", *kept, "_sums", F.posexplode_outer(runs).alias("_at", "_run"))
+    rows = rows.select("_row", *kept, "_sums", F.floor(F.col("_at") / RUNS_PER_PART).alias("_part"),
+                       F.when(F.col("_run").isNotNull(), F.xxhash64("_run")).alias("_hash"))
+    in_bytes, in_halves = F.lit(0x0101010101010101), F.lit(0xFF << 32 | 0xFF)
+    counted = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(in_bytes)).alias(f"_b{i}") for i in range(8)]
+    parts = rows.groupBy("_row", *kept, "_sums", "_part").agg(F.count("_hash").alias("_n"), *counted)
+    bits = [F.sum(F.shiftrightunsigned(f"_b{i % 8}", i // 8 * 8).bitwiseAND(in_halves)).alias(f"_{i}") for i in range(N_SUMS)]
+    added = parts.groupBy("_row", *kept, "_sums").agg(F.sum("_n").alias("_n"), *bits)
     count = lambda i: F.coalesce(F.col(f"_{i}"), F.lit(0).cast("long"))
     halves = [half for i in range(N_SUMS) for half in (_modulo(count(i)), F.shiftrightunsigned(count(i), 32))]
     return added.select(*kept, F.concat(F.array(_modulo(F.col("_n"))), "_sums", F.array(*halves)).alias(name))
