@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.llm import decontamination, line_dedup, packing, simhash, toxicity
+from tagflow.llm import decontamination, line_dedup, packing, simhash, token_counts, toxicity
 from tagflow.session import run_dir
 
 
@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their place in padded batches."""
-    return packing.pack(docs)
+    return packing.pack_by_tokens(docs, token_counts.piece_scores(token_counts.default_model_file()))
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tagflow.llm.graph import cut_lineage
+from tagflow.llm.token_counts import default_model_file, piece_scores, token_count
 
 #: Lengths are rounded up to a multiple of this, as accelerators want them.
 STEP = 8
@@ -108,6 +109,12 @@ def pack(docs: DataFrame, length: Column | None = None, n_buckets: int = 16, bud
                        F.concat_ws("-", "_length", F.floor(at / slots)).alias("batch"), (at % slots).cast("int").alias("slot"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_by_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
+    """``pack`` by the subword tokens of ``text`` under a unigram model; they are counted once and written."""
+    return pack(cut_lineage(docs.withColumn("n_tokens", token_count(F.col("text"), scores))), F.col("n_tokens"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document with its text and its place in a batch."""
-    return pack(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return pack_by_tokens(docs, piece_scores(model_file or default_model_file()))
