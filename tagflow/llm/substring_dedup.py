@@ -2,8 +2,8 @@
 
 A passage is found by its windows of consecutive words. To bring equal windows together
 without comparing every document with every other one, each window goes by its
-anchor, the run of words in it with the smallest hash. Neighbouring windows mostly have the
-same anchor and are sent as one stretch of text. A stretch whose anchor occurs nowhere
+anchor, the first run of words in it with the smallest hash. Neighbouring windows mostly have
+their anchor in the same place and are sent as one stretch of text. A stretch whose anchor occurs nowhere
 else can't hold a repeat, and stays where it is.
 
 Each shard, that is all stretches of many anchors, gets a compressed full-text index: the
@@ -33,8 +33,6 @@ ship_by_value(__name__)
 WINDOW = 20
 #: Words in an anchor.
 RUN = 8
-#: Windows in a stretch at most.
-LONGEST = 44
 #: Places that anchors are counted in, split into slices; the table takes 128 MB at most, for a corpus of any size.
 PLACE_BITS, SLICE_BITS = 30, 24
 #: An anchor with more stretches than this is common. Its windows are sent one by one, each as its own anchor.
@@ -88,7 +86,7 @@ class WordHasher:
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor of each stretch of a text; the windows of a stretch have the same anchor."""
+    """First window, number of windows and anchor of each stretch of a text; the windows of a stretch have their anchor in the same place."""
     n = len(words) - window + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
@@ -97,17 +95,14 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
     for i in range(run):
         runs = runs * np.uint64(FACTOR) + words[i:i + len(runs)]
     least, width = _mixed(runs), 1
+    place = np.arange(len(least), dtype=np.int32)
     while width < window - run + 1:
         step = min(width, window - run + 1 - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    sizes = np.diff(np.append(first, n))
-    if sizes.max() > LONGEST:
-        parts = -(-sizes // LONGEST)
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        first = np.repeat(first, parts) + nth * LONGEST
-        sizes = np.diff(np.append(first, n))
-    return first, sizes, least[first]
+        later = least[step:] < least[:-step]
+        least, place = (np.where(later, x[step:], x[:-step]) for x in (least, place))
+        width += step
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    return first, np.diff(np.append(first, n)), least[first]
 
 
 def _places(window: int):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from math import floor, log
@@ -57,7 +58,7 @@ def test_search_of_blocks(monkeypatch):
 def _repeats(texts: list[str | None], window: int) -> list[tuple[int, int, str]]:
     seen, out = set(), []
     for text in texts:
-        words = (text or "").split()
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         gone = set()
         for i in range(len(words) - window + 1):
             own = tuple(words[i:i + window])
@@ -75,7 +76,7 @@ def test_repeated_passages_against_brute_force(spark, monkeypatch, window, commo
     rng = random.Random(window)
     passages = [" ".join(rng.choices(WORDS, k=rng.randint(10, 60))) for _ in range(8)]
     texts = [" \n".join(rng.choice([*passages, *rng.choices(WORDS, k=12)]) for _ in range(rng.randint(0, 9))) for _ in range(120)]
-    texts += [None, "", texts[0], "ant " * 700, "ant bee " * 60, "x" * 1000 + " " + passages[0]]
+    texts += [None, "", texts[0], "ant " * 700, "ant bee " * 60, "one two three four five six seven eight nine ten " * 3, "x" * 1000 + " " + passages[0], passages[0].replace(" ", "\u2003") + " \x1f ant"]
     order = list(range(len(texts)))
     rng.shuffle(order)
     docs = spark.createDataFrame([(i, texts[i], "x") for i in order], "doc_id long, text string, words string")
