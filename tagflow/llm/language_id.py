@@ -10,7 +10,6 @@ text farther from it than the labelled ones ever were is marked as not accepted.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,15 +34,13 @@ class LanguageModel(NamedTuple):
     least: np.ndarray
 
 
-@cache
-def _letter_codes() -> np.ndarray:
-    """Each 16-bit character's own code if it is a letter, else 0."""
-    return np.array([i if chr(i).isalpha() else 0 for i in range(1 << 16)], np.int64)
+#: Each 16-bit character's own code if it is a letter, else 0.
+LETTER_CODES = np.array([i if chr(i).isalpha() else 0 for i in range(1 << 16)], np.uint16)
 
 
 def trigram_counts(text: str) -> np.ndarray:
     """How often each bucket's trigrams occur; runs of other characters than letters count as one blank."""
-    codes = _letter_codes()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4") & 0xFFFF]
+    codes = LETTER_CODES[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4") & 0xFFFF].astype(np.int64)
     codes = np.concatenate([[0], codes, [0]])
     codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
     keys = (codes[:-2] * 31 + codes[1:-1]) * 37 + codes[2:]
@@ -130,11 +127,11 @@ def language(text: Column, model: LanguageModel | None) -> Column:
     A null text, or one without a letter, is ``und`` with score 0 and not
     accepted; so is every text if there is no model.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model and tuple(model))
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model = shared.value and LanguageModel(*shared.value)
         for texts in batches:
             found = []
             for text in texts:

@@ -12,7 +12,6 @@ to be linked meet under one of these. There the bit distance is verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -65,7 +64,6 @@ def simhash(text: Column, shingle: int = 4) -> Column:
     return fingerprints(text)
 
 
-@cache
 def _decoder() -> tuple[np.ndarray, np.ndarray]:
     """Remainder of each 12-bit message under the generator, and the error that each remainder stands for."""
     remainders = np.zeros(1 << 12, np.int64)
@@ -83,9 +81,17 @@ def _decoder() -> tuple[np.ndarray, np.ndarray]:
     return remainders, errors
 
 
+DECODER = _decoder()
+
+
+def differing_bits(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """In how many bits fingerprints differ; they are counted without a sign, or the top bit would turn all others round."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def codewords_near(words: np.ndarray, n_bits: int = 23) -> np.ndarray:
     """Numbers of the codewords nearest to the neighbours of each word, one row a word, filled up with -1."""
-    remainders, errors = _decoder()
+    remainders, errors = DECODER
     near = words[:, None] ^ (1 << np.arange(n_bits))
     found = np.sort((near ^ errors[remainders[near >> 11] ^ near & 0x7FF]) >> 11, axis=1)
     found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
@@ -120,7 +126,7 @@ def _spanning_links(near: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarra
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             x = reached.pop()
-            close = np.bitwise_count(left ^ x) <= max_bits
+            close = differing_bits(left, x) <= max_bits
             if close.any():
                 new = left[close]
                 yield np.full(len(new), x), new
@@ -140,7 +146,7 @@ def _links_in_buckets(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> It
         same = np.flatnonzero(keys[lag:] == keys[:-lag])
         if not len(same):
             break
-        close = same[np.bitwise_count(prints[same] ^ prints[same + lag]) <= max_bits]
+        close = same[differing_bits(prints[same], prints[same + lag]) <= max_bits]
         yield prints[close], prints[close + lag]
 
 

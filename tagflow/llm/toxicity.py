@@ -234,11 +234,11 @@ def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
     The most suspicious word decides. A text without words, or null, gets a
     score near 0, and so does every text if there is no model.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model and tuple(model))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        return _scores_in_batches(batches, shared.value)
+        return _scores_in_batches(batches, shared.value and ToxicityModel(*shared.value))
 
     return score(text)
 
