@@ -18,6 +18,7 @@ from tagflow.sources import store as storesrc
 from tagflow.sources.sinks import read_batches
 from tagflow.sources.tables import read_table, table_path
 from tagflow.streaming import devices as sdevices
+from tagflow.streaming import history as shistory
 from tagflow.streaming import metrics as smetrics
 from tagflow.streaming import readings as sreadings
 from tagflow.streaming import relay as srelay
@@ -122,6 +123,21 @@ def stream_ble_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sdevices.streamed_readings(spark, run + "/readings")
 
 
+def stream_incomplete_polls(spark: SparkSession, data_dir: str, timeout_seconds: float = 60) -> DataFrame:
+    """Polls that stayed incomplete for longer than the timeout, from streamed raw reads."""
+    run = run_dir(spark, "stream_incomplete_polls")
+    drain(sdevices.stream_incomplete_polls(spark, table_path(data_dir, "ble_reads"), read_table(spark, data_dir, "gatt_catalog"),
+                                           run + "/polls", run + "/ck"))
+    return sdevices.incomplete_poll_report(spark, run + "/polls", timeout_seconds)
+
+
+def stream_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly figures of each device's measurements, kept up to date from the streamed log."""
+    run = run_dir(spark, "stream_hourly_history")
+    drain(shistory.stream_hourly_history(spark, table_path(data_dir, "reading_log"), run + "/history", run + "/ck"))
+    return shistory.hourly_history(spark, run + "/history")
+
+
 def mqtt_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox readings relayed to the log when they are valid UTF-8."""
     run = run_dir(spark, "mqtt_log_relay")

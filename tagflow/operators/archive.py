@@ -26,12 +26,3 @@ def archive_documents(log: DataFrame) -> DataFrame:
         utf8_text(F.col("value")).alias("payload"),
     )
 
-
-def new_documents(batch: DataFrame, archived: DataFrame) -> DataFrame:
-    """Documents of a batch that the archive does not hold yet, one per id (copies are identical).
-
-    ``archived`` should already be narrowed to the batch's topics and offset
-    range, so the anti-join reads only the part of the archive a replay can touch.
-    """
-    docs = batch.distinct()
-    return docs.join(archived.select("doc_id"), "doc_id", "left_anti")

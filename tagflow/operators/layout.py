@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.session import shared_dir
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there on, so that it is computed once."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
 
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``small`` for broadcast only when it is proven to hold at most ``max_rows`` rows.

@@ -70,14 +70,7 @@ def valid_readings(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def typed_readings(log: DataFrame) -> DataFrame:
-    """Valid messages with measurements read as numbers, unit suffixes stripped.
-
-    ``battery_level`` is an int when whole and within 32 bits; the four
-    measurements are doubles. A value with another unit, extra spaces or no
-    number gives null.
-    """
-    valid = valid_readings(log)
+def _as_numbers(valid: DataFrame, *kept: str) -> DataFrame:
     return valid.select(
         "topic",
         "partition",
@@ -86,9 +79,26 @@ def typed_readings(log: DataFrame) -> DataFrame:
         "model_number",
         battery_value(F.col("battery_level")).alias("battery_level"),
         *[measurement_value(F.col(m), m).alias(m) for m in MEASUREMENTS],
+        *kept,
     )
 
 
+def typed_messages(log: DataFrame, *kept: str) -> DataFrame:
+    """As ``typed_readings``, but with copies of a log position, and with further columns of the log ``kept``."""
+    judged = keep_where(judge_readings(log.select(*POSITION, "value", *kept)), "is_valid")
+    return _as_numbers(judged.select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS, *kept), *kept)
+
+
+def typed_readings(log: DataFrame) -> DataFrame:
+    """Valid messages with measurements read as numbers, unit suffixes stripped.
+
+    ``battery_level`` is an int when whole and within 32 bits; the four
+    measurements are doubles. A value with another unit, extra spaces or no
+    number gives null.
+    """
+    return _as_numbers(valid_readings(log))
+
+
 def latest_per_key(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
     """The row with the greatest ``order`` per ``key``, all ``columns`` from that one row.
 

@@ -1,22 +1,20 @@
 """Per-device series: exponential smoothing and a projected battery level.
 
 Smoothing is a recurrence, ``s = (1 - alpha) * s + alpha * x`` in log order per
-device, so no built-in window aggregate computes it. To keep a device that sends
-a third of all rows from landing in one task, each device's series is cut into
-segments by offset range (``seq // SEGMENT_SPAN``), and the work runs in three passes:
-
-1. Rows are hash-partitioned by (device, segment) and sorted within partitions.
-   A vectorized pandas scan (``mapInPandas``, one Arrow batch at a time, carrying
-   state across batch boundaries) yields per row: its rank in the segment, the
-   smoothed value from the segment's own first value (``nat``), the count of
-   non-null inputs so far (``cnt``) and that first value (``first``).
-2. One summary row per segment is chained in order per device (a small table,
-   one row per segment) into the state entering each segment.
-3. A join on (device, segment) applies it. Since the recurrence is affine,
-   ``s = (1 - alpha)^cnt * (s_in - first) + nat``; rows before any value keep ``s_in``.
-
-The battery projection needs each row's number within its device series: the
-segment's base count plus the row's rank in the segment, from the same passes.
+device, so no built-in window aggregate computes it. But each row is a linear step
+``s -> a * s + b``, and steps in a row combine into one. So the rows are scanned once, wherever
+they lie:
+
+1. Rows are dealt out by ranges of (device, position), so that each task gets about as
+   many, and a device that sends a third of all rows is spread over many tasks.
+2. Each task combines the steps of its rows in a tree, all devices of an Arrow batch at
+   once. That settles every device that begins in the task. The rows of the first device, which may
+   have begun in an earlier task, keep their combined steps.
+3. The tasks' last states, one row each, are followed in order. What enters each
+   task's first device is then put into its steps.
+
+The battery projection needs each row's number within its device's series, which
+comes from the same scan.
 """
 
 from __future__ import annotations
@@ -26,9 +24,11 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.operators.layout import written
 from tagflow.operators.readings import RECENCY, latest_per_key
 from tagflow.schemas import MEASUREMENTS
 from tagflow.shipping import ship_by_value
@@ -37,114 +37,120 @@ ship_by_value(__name__)
 
 ALPHA = 0.2
 BATTERY_DROP = Decimal("0.017")
-# Offsets per segment: a segment holds at most this many rows per log partition.
-SEGMENT_SPAN = 1 << 16
 
-_KEY = ["system_id", "seg"]
-_ORDER = ["seq", "partition", "topic"]
+# A scanned row: its number ``k`` in the device's series, the number and level of the first reported
+# battery level so far, and for each measurement the value, to which ``_a`` times the state that enters the task
+# is added. The last row of a task has no position; it holds the state that leaves the task.
+_SCANNED = ("topic string, partition int, seq long, system_id string, battery_level int, k long, k0 long, b0 int, "
+            + ", ".join(f"{m} double, {m}_a double" for m in MEASUREMENTS)
+            + ", task int, is_first boolean, first_id string, firsts array<double>")
 
 
-def _scan_schema() -> str:
-    cols = ["topic string", "partition int", "seq long", "system_id string", "seg long", "rank long",
-            "battery_level int"]
-    for m in MEASUREMENTS:
-        cols += [f"{m}_nat double", f"{m}_cnt long", f"{m}_first double"]
-    return ", ".join(cols)
+def combined_steps(a: np.ndarray, b: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps ``s -> a * s + b`` of each row and all before it in its series, as one step. Rows of a series stand together."""
+    step, longest = 1, int(np.bincount(series).max(initial=0))
+    while step < longest:
+        same = series[step:] == series[:-step]
+        before_a, before_b = np.where(same, a[:-step], 1.0), np.where(same, b[:-step], 0.0)
+        b = np.concatenate([b[:step], a[step:] * before_b + b[step:]])
+        a = np.concatenate([a[:step], a[step:] * before_a])
+        step *= 2
+    return a, b
 
 
-def _segment_scan(alpha: float):
-    """Scan sorted rows; segments may continue from one Arrow batch into the next."""
-    decay = 1.0 - alpha
+def _first_held(held: np.ndarray, series: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its series so far that is ``held``; -1 before there is one."""
+    places = np.flatnonzero(held)
+    found = np.full(series[-1] + 1, len(held))
+    found[series[places[::-1]]] = places[::-1]
+    own = found[series]
+    return np.where(own <= np.arange(len(held)), own, -1)
+
+
+def _scan(alpha: float):
+    """Scan rows sorted by device and position; a series may go on from one Arrow batch into the next."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None  # (key, rank, {m: (nat, cnt, first)}) of the last row seen
-        for pdf in batches:
-            if pdf.empty:
+        task = TaskContext.get().partitionId()
+        # Of the series at hand: its device, whether it is the task's first, its rows and first battery level so
+        # far, and for each measurement its combined step and first value (None before there is one).
+        first_id, device, is_first, k, k0, b0 = None, None, True, 0, None, None
+        steps = {m: (1.0, 0.0, None) for m in MEASUREMENTS}
+        firsts: dict[str, float | None] = {}
+        for rows in batches:
+            if rows.empty:
                 continue
-            pdf = pdf.reset_index(drop=True)
-            sid, seg = pdf["system_id"], pdf["seg"]
-            starts = ((sid != sid.shift()) | (seg != seg.shift())).to_numpy()
-            group = np.cumsum(starts)
-            first_key = (sid.iat[0], int(seg.iat[0]))
-            last_key = (sid.iat[-1], int(seg.iat[-1]))
-            cont = carry is not None and first_key == carry[0]
-            head = group == 1
-            out = pdf[["topic", "partition", "seq", "system_id", "seg", "battery_level"]].copy()
-            rank = pd.Series(1, index=pdf.index).groupby(group).cumsum().to_numpy()
-            if cont:
-                rank[head] += carry[1]
-            out.insert(5, "rank", rank.astype("int64"))
-            ends = {}
+            ids = rows["system_id"].to_numpy()
+            if device is None:
+                first_id = device = ids[0]
+            new = np.concatenate([[ids[0] != device], ids[1:] != ids[:-1]])
+            series = np.cumsum(new)  # 0 is the series that was at hand
+            at_hand = series == 0
+            firsts_now = is_first & at_hand
+            starts = np.maximum.accumulate(np.where(np.concatenate([[True], new[1:]]), np.arange(len(rows)), 0))
+            total = np.cumsum(rows["n"].to_numpy(np.int64))
+            number = total - np.concatenate([[0], total])[starts] + np.where(at_hand, k, 0)
+
+            level = rows["battery_level"].to_numpy(np.float64, na_value=np.nan)
+            told = _first_held(~np.isnan(level), series)
+            known = np.where(np.isnan(own := rows["k0"].to_numpy(np.float64, na_value=np.nan)), number, own)
+            first_k, first_b = np.where(told >= 0, known[told], np.nan), np.where(told >= 0, level[told], np.nan)
+            if k0 is not None:
+                first_k[at_hand], first_b[at_hand] = k0, b0
+            out = {c: rows[c].to_numpy() for c in ("topic", "partition", "seq", "system_id")}
+            out |= {"battery_level": level, "k": number, "k0": first_k, "b0": first_b}
+
             for m in MEASUREMENTS:
-                x = pdf[m].astype("float64")
-                valid = x.notna()
-                cnt = valid.groupby(group).cumsum().to_numpy().astype("int64")
-                nat = x.groupby(group, sort=False).ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
-                nat = nat.reset_index(level=0, drop=True).reindex(pdf.index).to_numpy()
-                first = x.groupby(group).transform("first").to_numpy()
-                nat = np.where(cnt > 0, nat, np.nan)
-                first = np.where(cnt > 0, first, np.nan)
-                if cont:
-                    p_nat, p_cnt, p_first = carry[2][m]
-                    if p_cnt > 0:
-                        # The segment began in an earlier batch: fold the carried state in.
-                        local = cnt[head]
-                        nat[head] = np.where(local > 0, decay ** local * (p_nat - first[head]) + nat[head], p_nat)
-                        first[head] = p_first
-                    cnt[head] += p_cnt
-                out[f"{m}_nat"] = nat
-                out[f"{m}_cnt"] = cnt
-                out[f"{m}_first"] = first
-                ends[m] = (nat[-1], int(cnt[-1]), first[-1])
-            carry = (last_key, int(rank[-1]), ends)
-            yield out
+                x = rows[m].to_numpy(np.float64, na_value=np.nan)
+                held = ~np.isnan(x)
+                a, b = combined_steps(np.where(held, 1 - alpha, 1.0), np.where(held, alpha * x, 0.0), series)
+                at = _first_held(held, series)
+                start = np.where(at >= 0, x[at], np.nan)
+                a0, b_0, first = steps[m]
+                a, b = np.where(at_hand, a * a0, a), np.where(at_hand, a * b_0 + b, b)
+                if first is not None:
+                    start[at_hand] = first
+                # A series begins with its first value, as if that had been its state before.
+                out[m] = np.where(firsts_now, np.where(np.isnan(start), np.nan, b), a * start + b)
+                out[f"{m}_a"] = np.where(firsts_now, a, np.nan)
+                if firsts_now.any():
+                    last = start[np.flatnonzero(firsts_now)[-1]]
+                    firsts[m] = None if np.isnan(last) else float(last)
+                steps[m] = (float(a[-1]), float(b[-1]), None if np.isnan(start[-1]) else float(start[-1]))
+            out |= {"task": task, "is_first": firsts_now, "first_id": None, "firsts": None}
+            yield pd.DataFrame(out)[lambda df: df["seq"] != STATE_SEQ]
+            is_first, device, k = bool(firsts_now[-1]), ids[-1], int(number[-1])
+            k0, b0 = (None, None) if np.isnan(first_k[-1]) else (int(first_k[-1]), int(first_b[-1]))
+        if device is not None:
+            end = {"topic": None, "partition": None, "seq": None, "system_id": device, "battery_level": None, "k": k, "k0": k0, "b0": b0}
+            for m, (a, b, first) in steps.items():
+                end |= {m: None if first is None else b if is_first else a * first + b, f"{m}_a": a if is_first else None}
+            yield pd.DataFrame([end | {"task": task, "is_first": is_first, "first_id": first_id, "firsts": [firsts[m] for m in MEASUREMENTS]}])
 
     return scan
 
 
-def _chain_schema() -> str:
-    cols = ["system_id string", "seg long", "base long", "k0 long", "b0 int"]
-    cols += [f"{m}_in double" for m in MEASUREMENTS]
-    return ", ".join(cols)
+_ENTERING = "of_task int, in_k long, in_k0 long, in_b0 int, " + ", ".join(f"{m}_in double, {m}_first double" for m in MEASUREMENTS)
 
 
-def _chain_segments(alpha: float):
-    """Walk segment summaries in (device, segment) order, carrying each device's state.
-
-    A device's first reported battery level fixes its row number ``k0`` for
-    that segment and all later ones; earlier segments have no level yet and
-    need none, so every segment row is emitted as soon as it is read.
-    """
-    decay = 1.0 - alpha
-    names = ["system_id", "seg", "n", "bat_rank", "bat_level"] + [
-        f"{m}_{c}" for m in MEASUREMENTS for c in ("nat", "cnt", "first")]
-    columns = ["system_id", "seg", "base", "k0", "b0", *[f"{m}_in" for m in MEASUREMENTS]]
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        device = None
-        state: dict = {}
-        total = 0
-        k0 = b0 = None
-        for pdf in batches:
-            rows = []
-            for t in pdf[names].itertuples(index=False, name=None):
-                rec = dict(zip(names, t))
-                if rec["system_id"] != device:
-                    device, state, total, k0, b0 = rec["system_id"], {m: None for m in MEASUREMENTS}, 0, None, None
-                if k0 is None and rec["bat_rank"] is not None and not pd.isna(rec["bat_rank"]):
-                    k0, b0 = total + int(rec["bat_rank"]), int(rec["bat_level"])
-                rows.append((device, rec["seg"], total, k0, b0, *[state[m] for m in MEASUREMENTS]))
-                for m in MEASUREMENTS:
-                    cnt, nat, first = rec[f"{m}_cnt"], rec[f"{m}_nat"], rec[f"{m}_first"]
-                    if cnt and cnt > 0:
-                        state[m] = nat if state[m] is None else decay ** cnt * (state[m] - first) + nat
-                total += int(rec["n"])
-            out = pd.DataFrame(rows, columns=columns)
-            out["k0"] = out["k0"].astype("Int64")
-            out["b0"] = out["b0"].astype("Int32")
-            yield out
-
-    return chain
+def _entering(ends: list) -> list[tuple]:
+    """What enters each task's first series, from the states that leave the tasks."""
+    rows, last = [], None
+    for end in sorted(ends, key=lambda r: r["task"]):
+        before = last if last and last["system_id"] == end["first_id"] else {"k": 0, "k0": None, "b0": None, **dict.fromkeys(MEASUREMENTS)}
+        first = dict(zip(MEASUREMENTS, end["firsts"], strict=True))
+        rows.append((end["task"], before["k"], before["k0"], before["b0"], *[x for m in MEASUREMENTS for x in (before[m], first[m])]))
+        last = end.asDict()
+        if end["is_first"]:
+            for m in MEASUREMENTS:
+                start = first[m] if before[m] is None else before[m]
+                last[m] = before[m] if end[m] is None else end[m] + end[f"{m}_a"] * start
+            last["k"] += before["k"]
+            if before["k0"] is not None:
+                last |= {"k0": before["k0"], "b0": before["b0"]}
+            elif last["k0"] is not None:
+                last["k0"] += before["k"]
+    return rows
 
 
 # Per-device state carried between runs: the last position processed, the
@@ -152,61 +158,36 @@ def _chain_segments(alpha: float):
 # and the four smoothed values.
 SERIES_STATE_SCHEMA = ("system_id string, last_seq long, last_partition int, last_topic string, rows long, "
                        "k0 long, b0 int, " + ", ".join(f"s_{m} double" for m in MEASUREMENTS))
+# Position of a carried state among its device's rows: before all of them.
+STATE_SEQ = -2 ** 63
 
 
-def _state_as_segment(state: DataFrame) -> DataFrame:
-    """Carried state as a pseudo-segment (seg = -1) that the chain pass starts from."""
-    return state.select(
-        "system_id", F.lit(-1).cast("long").alias("seg"), F.col("rows").alias("n"),
-        *[c for m in MEASUREMENTS for c in (
-            F.col(f"s_{m}").alias(f"{m}_nat"),
-            F.when(F.col(f"s_{m}").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias(f"{m}_cnt"),
-            F.col(f"s_{m}").alias(f"{m}_first"))],
-        F.col("k0").alias("bat_rank"), F.col("b0").alias("bat_level"),
-    )
+def _state_as_row(state: DataFrame) -> DataFrame:
+    """A carried state as a row that stands for all before it."""
+    return state.select(F.lit("").alias("topic"), F.lit(-1).alias("partition"), F.lit(STATE_SEQ).alias("seq"), "system_id",
+                        F.col("b0").alias("battery_level"), *[F.col(f"s_{m}").alias(m) for m in MEASUREMENTS], F.col("rows").alias("n"), "k0")
 
 
-def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, segment_span: int,
-                  initial: DataFrame | None = None) -> DataFrame:
-    rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *MEASUREMENTS).withColumn(
-        "seg", F.floor(F.col("seq") / F.lit(segment_span)).cast("long")
-    )
-    # A fixed partition count: the pandas scan is CPU-bound, so it should not be
-    # coalesced into a few tasks when the shuffled data happens to be small.
-    spark = typed.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ordered = rows.repartition(parts, *_KEY).sortWithinPartitions(*_KEY, *_ORDER)
-    scanned = ordered.mapInPandas(_segment_scan(alpha), _scan_schema())
-
-    last = F.struct(*[F.col(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_cnt", f"{m}_first")])
-    first_bat = F.min(F.when(F.col("battery_level").isNotNull(), F.struct(F.col("rank"), F.col("battery_level"))))
-    summary = scanned.groupBy(*_KEY).agg(
-        F.max("rank").alias("n"), F.max_by(last, F.col("rank")).alias("_end"), first_bat.alias("_bat")
-    ).select(
-        *_KEY, "n",
-        *[F.col("_end")[c].alias(c) for m in MEASUREMENTS for c in (f"{m}_nat", f"{m}_cnt", f"{m}_first")],
-        F.col("_bat")["rank"].alias("bat_rank"), F.col("_bat")["battery_level"].alias("bat_level"),
-    )
+def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, initial: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
+    rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *MEASUREMENTS,
+                        F.lit(1).cast("long").alias("n"), F.lit(None).cast("long").alias("k0"))
     if initial is not None:
-        summary = summary.unionByName(_state_as_segment(initial.join(summary.select("system_id").distinct(),
-                                                                     "system_id", "left_semi")))
-    chained = (summary.repartition("system_id").sortWithinPartitions(*_KEY)
-               .mapInPandas(_chain_segments(alpha), _chain_schema()))
-
-    joined = scanned.join(chained, _KEY, "inner")
-    decay = F.lit(1.0 - alpha)
-    smoothed = [
-        F.when(F.col(f"{m}_in").isNull(), F.col(f"{m}_nat"))
-        .when(F.col(f"{m}_cnt") == 0, F.col(f"{m}_in"))
-        .otherwise(F.pow(decay, F.col(f"{m}_cnt")) * (F.col(f"{m}_in") - F.col(f"{m}_first")) + F.col(f"{m}_nat"))
-        .alias(m)
-        for m in MEASUREMENTS
-    ]
-    k = F.col("base") + F.col("rank")
-    drop = F.lit(rate).cast("decimal(10,3)") * (k - F.col("k0")).cast("decimal(20,0)")
-    expected = F.when(k >= F.col("k0"), (F.col("b0").cast("decimal(20,3)") - drop).cast("decimal(20,3)"))
-    return joined.select("topic", "partition", "seq", "system_id", "battery_level", *smoothed,
-                         expected.alias("expected_battery"), k.alias("_k"), "k0", "b0")
+        rows = rows.unionByName(_state_as_row(initial.join(typed.select("system_id").distinct(), "system_id", "left_semi")))
+    spark = typed.sparkSession
+    tasks = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    order = ["system_id", "seq", "partition", "topic"]
+    scanned = written(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(_scan(alpha), _SCANNED))
+
+    # One row for each task, whatever the number of rows or devices.
+    entering = spark.createDataFrame(_entering(scanned.where("firsts is not null").collect()), _ENTERING)
+    joined = scanned.where("firsts is null").join(F.broadcast(entering), F.col("is_first") & (F.col("task") == F.col("of_task")), "left")
+    smoothed = [F.when(F.col(m).isNull(), F.col(f"{m}_in")).otherwise(
+        F.col(m) + F.coalesce(F.col(f"{m}_a") * F.coalesce(f"{m}_in", f"{m}_first"), F.lit(0.0))).alias(m) for m in MEASUREMENTS]
+    before = F.coalesce("in_k", F.lit(0))
+    numbered = joined.select("topic", "partition", "seq", "system_id", "battery_level", *smoothed, (F.col("k") + before).alias("_k"),
+                             F.coalesce("in_k0", F.col("k0") + before).alias("k0"), F.coalesce("in_b0", "b0").alias("b0"))
+    drop = F.lit(rate).cast("decimal(10,3)") * (F.col("_k") - F.col("k0")).cast("decimal(20,0)")
+    return numbered.withColumn("expected_battery", (F.col("b0").cast("decimal(20,3)") - drop).cast("decimal(20,3)"))
 
 
 def seeded_state(typed: DataFrame, seed: float) -> DataFrame:
@@ -219,35 +200,34 @@ def seeded_state(typed: DataFrame, seed: float) -> DataFrame:
 
 
 def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
-                 segment_span: int = SEGMENT_SPAN, seed: float | None = None) -> DataFrame:
+                 seed: float | None = None, tasks: int | None = None) -> DataFrame:
     """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``.
 
     By default a series starts at its first value; with ``seed`` every series
-    starts from that value instead, and the first input is smoothed into it.
+    starts from that value instead, and the first input is smoothed into it. ``tasks`` is the number
+    of tasks that share the rows, by default the session's.
     """
     initial = None if seed is None else seeded_state(typed, seed)
-    return _series_frame(typed, alpha, rate, segment_span, initial=initial).drop("_k", "k0", "b0")
+    return _series_frame(typed, alpha, rate, initial, tasks).drop("_k", "k0", "b0")
 
 
-def series_step(typed: DataFrame, state: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
-                segment_span: int = SEGMENT_SPAN) -> tuple[DataFrame, DataFrame]:
-    """Continue each device's series with new rows: (rows, new state).
+def series_step(typed: DataFrame, state: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP) -> tuple[DataFrame, DataFrame]:
+    """Continue each device's series with new rows: (rows, new state of their devices).
 
     Rows at or before a device's last processed position (copies, replays)
-    are skipped. The new state holds every device of ``state`` and of the new rows.
+    are skipped.
     """
     seen = state.select("system_id", F.struct("last_seq", "last_partition", "last_topic").alias("_last"))
     fresh = typed.join(seen, "system_id", "left").filter(
         F.col("_last").isNull() | (F.struct("seq", "partition", "topic") > F.col("_last"))).drop("_last")
-    frame = _series_frame(fresh, alpha, rate, segment_span, initial=state)
+    frame = _series_frame(fresh, alpha, rate, state)
     rows = frame.drop("_k", "k0", "b0")
     ends = latest_per_key(frame, "system_id", RECENCY,
                           ["system_id", "seq", "partition", "topic", "_k", "k0", "b0", *MEASUREMENTS]).select(
         "system_id", F.col("seq").alias("last_seq"), F.col("partition").alias("last_partition"),
         F.col("topic").alias("last_topic"), F.col("_k").alias("rows"), "k0", "b0",
         *[F.col(m).alias(f"s_{m}") for m in MEASUREMENTS])
-    kept = state.join(ends.select("system_id"), "system_id", "left_anti")
-    return rows, kept.unionByName(ends)
+    return rows, ends
 
 
 def smooth_readings(typed: DataFrame, alpha: float = ALPHA, seed: float | None = None) -> DataFrame:

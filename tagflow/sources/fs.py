@@ -3,6 +3,8 @@ cluster file system work the same as local ones."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,12 @@ def modified(spark: SparkSession, path: str) -> int:
     return fs.getFileStatus(p).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small text file whole; empty if it doesn't exist."""
     fs, p = _fs(spark, path)
@@ -70,6 +78,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file whole: readers see all of it or none."""
+    fs, p = _fs(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}")
+    stream = fs.create(part, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    fs.rename(part, p)
+
+
 def split_path(path: str) -> tuple[str, str]:
     """Parent folder and last name of a path."""
     path = path.rstrip("/")

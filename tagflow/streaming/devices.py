@@ -15,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.operators import devices
 from tagflow.operators.layout import bounded_broadcast
+from tagflow.plans.store import batch_source
 from tagflow.schemas import READ_SCHEMA, READING_FIELDS
 from tagflow.shipping import ship_by_value
 from tagflow.sources import sinks
+from tagflow.sources.store import merge_buckets, snapshot_scan
 from tagflow.sources.tables import stream_parquet
 from tagflow.streaming.runner import with_trigger
 
@@ -76,6 +78,57 @@ def stream_ble_poll_readings(spark: SparkSession, reads_path: str, scans: DataFr
     return with_trigger(writer, trigger).start()
 
 
+# Polls are kept in buckets of so many ids in a row. Ids rise with time, so a batch rewrites the newest buckets only.
+POLLS_PER_BUCKET = 1 << 16
+POLL_STATE = "poll_id long, address string, last_read_at timestamp, present int"
+
+
+def poll_states(reads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What is known of each poll: its latest read, and a bit for each reading field that it has a buffer of."""
+    resolved = devices.resolve_characteristics(reads, catalog, how="left")
+    bit = F.lit(0)
+    for i, f in enumerate(READING_FIELDS):
+        bit = F.when((F.col("field") == f) & F.col("raw").isNotNull(), F.lit(1 << i)).otherwise(bit)
+    return _together(resolved.select("poll_id", "address", F.col("read_at").alias("last_read_at"), bit.alias("present")))
+
+
+def _together(states: DataFrame) -> DataFrame:
+    return states.groupBy("poll_id").agg(F.max("address").alias("address"), F.max("last_read_at").alias("last_read_at"),
+                                         F.bit_or("present").cast("int").alias("present"))
+
+
+def stream_incomplete_polls(spark: SparkSession, reads_path: str, catalog: DataFrame, table_dir: str, checkpoint: str,
+                            trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep track of every poll while its reads stream in; ``incomplete_poll_report`` tells which have timed out.
+
+    A poll's reads add up in any order, and copies change nothing, so the table doesn't depend on
+    batches or restarts. Complete polls are remembered too, or a late copy would look like a new poll.
+    """
+    reads = stream_parquet(spark, reads_path, READ_SCHEMA, max_files_per_trigger)
+    bucket = F.floor(F.col("poll_id") / POLLS_PER_BUCKET)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        merge_buckets(table_dir, poll_states(batch, catalog), bucket, POLL_STATE, lambda stored, new: _together(stored.unionByName(new)),
+                      batch_source(batch.sparkSession, batch_id))
+
+    writer = reads.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def incomplete_poll_report(spark: SparkSession, table_dir: str, timeout_seconds: float = 60) -> DataFrame:
+    """Polls without a buffer for some field, once the stream has gone on for longer than the timeout since their last read.
+
+    ``missing`` names the fields in wire order. Time is that of the reads, not of a clock. A read that
+    comes after its poll was reported changes the next report: it names fewer fields, or waits
+    for the timeout again, or leaves the poll out.
+    """
+    polls = snapshot_scan(spark, table_dir, POLL_STATE)
+    newest = polls.agg(F.max("last_read_at")).first()[0]
+    due = F.unix_micros(F.lit(newest).cast("timestamp")) - F.unix_micros("last_read_at") > int(timeout_seconds * 1_000_000)
+    missing = F.filter(F.array(*[F.when(F.col("present").bitwiseAND(1 << i) == 0, F.lit(f)) for i, f in enumerate(READING_FIELDS)]), lambda x: x.isNotNull())
+    return polls.where((F.col("present") != (1 << len(READING_FIELDS)) - 1) & due).select("poll_id", "address", missing.alias("missing"), "last_read_at")
+
+
 READING_OUTPUT_COLUMNS = ["poll_id", "address", *READING_FIELDS]
 
 

@@ -41,7 +41,7 @@ def stream_topic_average(spark: SparkSession, log_path: str, sink_dir: str, chec
                           kafka_servers=kafka_servers, max_files_per_trigger=max_files_per_trigger)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(as_records(batch, output_topic), output_topic, sink_dir, batch_id, transport, kafka_servers)
+        publish(as_records(batch, output_topic), output_topic, sink_dir, batch_id, transport, kafka_servers, replaces=mode == "complete")
 
     writer = (topic_average_stream(stream).writeStream.outputMode(mode).foreachBatch(publish_batch)
               .option("checkpointLocation", checkpoint))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.operators import readings, series
 from tagflow.operators.layout import keep_where
-from tagflow.operators.archive import ARCHIVE_SCHEMA, archive_documents, new_documents
+from tagflow.operators.archive import ARCHIVE_SCHEMA, archive_documents
 from tagflow.operators.series import ALPHA
-from tagflow.plans.store import batch_source, commit_merge, refresh_board_export, seed_table
+from tagflow.plans.store import N_BUCKETS, batch_source, commit_merge, refresh_board_export, seed_table
 from tagflow.schemas import MEASUREMENTS
 from tagflow.sources import sinks
 from tagflow.sources.log import topic_source
-from tagflow.sources.store import newest_version, version_of, write_version
+from tagflow.sources.positions import append_unseen, unseen
+from tagflow.sources.store import merge_buckets, newest_version, snapshot_scan, version_of
 from tagflow.streaming.runner import with_trigger
 
 POSITION = ["topic", "partition", "offset"]
@@ -41,7 +40,7 @@ def stream_reading_reject_counts(spark: SparkSession, log_path: str, sink_dir: s
     counts = rejects.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, sink_dir, batch_id)
+        sinks.write_batch(batch, sink_dir, batch_id, replaces=True)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -100,7 +99,7 @@ def stream_smooth_readings(spark: SparkSession, log_path: str, out_dir: str, che
                            state_dir: str | None = None) -> StreamingQuery:
     """Smooth each device's measurements as messages stream in, carrying state across batches.
 
-    Each micro-batch runs the same segmented, vectorized smoothing as the batch
+    Each micro-batch runs the same scan as the batch
     job, seeded from the newest committed version of a per-device state table
     (last position, rows so far, last smoothed values). It appends its rows to
     ``out_dir`` and commits the next state version, both under the batch id, so
@@ -116,14 +115,14 @@ def stream_smooth_readings(spark: SparkSession, log_path: str, out_dir: str, che
         source = batch_source(session, batch_id)
         if version_of(session, state_dir, source) is not None:
             return
-        newest = newest_version(session, state_dir)
-        state = (session.read.schema(series.SERIES_STATE_SCHEMA).parquet(newest[1]) if newest
+        state = (snapshot_scan(session, state_dir, series.SERIES_STATE_SCHEMA) if newest_version(session, state_dir)
                  else session.createDataFrame([], series.SERIES_STATE_SCHEMA))
         typed = readings.typed_readings(batch).persist()
         try:
             rows, new_state = series.series_step(typed, state, alpha)
             sinks.write_batch(rows.select(*[c.split()[0] for c in SMOOTH_OUTPUT.split(", ")]), out_dir, batch_id)
-            write_version(new_state, state_dir, newest[0] + 1 if newest else 0, source)
+            merge_buckets(state_dir, new_state, F.pmod(F.xxhash64("system_id"), F.lit(N_BUCKETS)), series.SERIES_STATE_SCHEMA,
+                          lambda stored, new: stored.join(new.select("system_id"), "system_id", "left_anti").unionByName(new), source)
         finally:
             typed.unpersist()
 
@@ -140,22 +139,16 @@ def raw_message_archive(spark: SparkSession, log_path: str, archive_dir: str, ch
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Archive every message of the chosen topics as one document with a replay-stable id.
 
-    The archive is append-only. Each batch keeps only ids the archive lacks; the
-    anti-join reads only archived documents at or above the batch's lowest offset
-    in each log partition, which is all a replay can overlap.
+    The archive is append-only. Each batch keeps only positions that the archive lacks; the
+    offset ranges kept beside it tell which documents have to be looked up for that, which is
+    none as long as the log brings new messages only.
     """
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         docs = archive_documents(batch).persist()
         try:
-            bounds = docs.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
-            if not bounds:
-                return
-            overlap = reduce(or_, [(F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]) & (F.col("offset") >= b["low"])
-                                   for b in bounds])
-            archived = archive_table(batch.sparkSession, archive_dir).filter(overlap)
-            sinks.write_batch(new_documents(docs, archived), archive_dir, batch_id)
+            append_unseen(*unseen(docs, archive_dir, batch_id), archive_dir, batch_id)
         finally:
             docs.unpersist()
 

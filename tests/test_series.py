@@ -32,11 +32,11 @@ def test_worked_examples(spark):
     assert [got[("b", s)]["expected_battery"] for s in (1, 2, 3, 4)] == [None, None, Decimal("0.000"), Decimal("-0.017")]
 
 
-@pytest.mark.parametrize("span", [1 << 16, 7, 1])
-def test_segments_do_not_change_results(spark, odd, span):
+@pytest.mark.parametrize("tasks", [1, 7, 150])
+def test_number_of_tasks_does_not_change_results(spark, odd, tasks):
     typed_rows = brute.typed(brute.rows(odd, "reading_log"))
     expect = brute.series(typed_rows)
-    got = series.series_state(typed_readings(read_table(spark, odd, "reading_log")), segment_span=span).collect()
+    got = series.series_state(typed_readings(read_table(spark, odd, "reading_log")), tasks=tasks).collect()
     assert len(got) == len(expect)
     for r in got:
         e = expect[(r["topic"], r["partition"], r["seq"])]
@@ -61,8 +61,8 @@ def test_latest_smoothed_is_last_row(spark, odd):
         assert got[sid]["expected_battery"] == e["expected_battery"]
 
 
-def test_segments_spanning_arrow_batches(spark, odd):
-    """Tiny Arrow batches force segments to continue across batch boundaries."""
+def test_series_spanning_arrow_batches(spark, odd):
+    """Tiny Arrow batches force series to continue across batch boundaries."""
     expect = brute.series(brute.typed(brute.rows(odd, "reading_log")))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     try:
