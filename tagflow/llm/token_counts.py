@@ -26,7 +26,7 @@ ship_by_value(__name__)
 SPACE = "▁"
 PRE_TOKEN = re.compile(r" ?[^\s]+|\s")
 #: A new trie is begun at this many nodes, which bounds a task's memory.
-MAX_NODES = 400_000
+MAX_NODES = 1_500_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -52,8 +52,8 @@ class PrefixTrie:
     """
 
     def __init__(self, scores: dict[str, float]) -> None:
-        self.scores = scores
-        self.endings = {p[i:] for p in scores for i in range(len(p))}
+        #: Every ending of a piece, with the piece's score if it is one itself.
+        self.endings = {p[i:]: float("-inf") for p in scores for i in range(1, len(p))} | scores
         self.byte_score = min(scores.values()) - 1
         self.clear()
 
@@ -80,19 +80,20 @@ class PrefixTrie:
 
     def _extend(self, word: str, path: list[int]) -> None:
         """Score the prefixes of ``word`` that are longer than ``path``."""
-        scores, endings, best, tokens = self.scores, self.endings, self.best, self.tokens
+        endings, best, tokens = self.endings, self.best, self.tokens
         for last in range(len(path) - 1, len(word)):
             before = path[last]
             n_bytes = 1 if word[last] < "\x80" else len(word[last].encode("utf-8", "surrogatepass"))
             most, count = best[before] + n_bytes * self.byte_score, tokens[before] + n_bytes
-            start, piece = last, word[last]
-            while piece in endings:
-                if piece in scores and (score := best[path[start]] + scores[piece]) > most:
+            start, score = last, endings.get(word[last])
+            while score is not None:
+                score += best[path[start]]
+                if score > most:
                     most, count = score, tokens[path[start]] + 1
                 if not start:
                     break
                 start -= 1
-                piece = word[start:last + 1]
+                score = endings.get(word[start:last + 1])
             self.next[before << 21 | ord(word[last])] = len(best)
             path.append(len(best))
             best.append(most)
