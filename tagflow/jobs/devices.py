@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.operators import devices
+from tagflow.operators.layout import written
+from tagflow.session import run_dir
+from tagflow.sources import sinks
 from tagflow.sources.tables import read_table
+from tagflow.streaming.devices import READINGS_TOPIC
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -54,9 +58,17 @@ def incomplete_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.incomplete_polls(reads, catalog)
 
 
-def ble_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One seven-field reading per complete, decodable poll of a selected tag."""
-    return devices.ble_poll_readings(*_inputs(spark, data_dir))
+def ble_poll_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One seven-field reading per complete, decodable poll of a selected tag.
+
+    The readings are published as JSON payloads in ``out_dir`` (by default a new one in the shared
+    folder), where ``dropped_polls`` also lists the selected tags' polls that gave none.
+    """
+    out_dir, inputs = out_dir or run_dir(spark, "ble_poll_readings"), _inputs(spark, data_dir)
+    readings = written(devices.ble_poll_readings(*inputs))
+    _publish(devices.encode_readings(readings), out_dir)
+    devices.dropped_polls(*inputs).write.parquet(f"{out_dir}/dropped_polls")
+    return readings
 
 
 def dropped_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +76,26 @@ def dropped_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.dropped_polls(*_inputs(spark, data_dir))
 
 
-def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete poll's reading as the JSON payload published to the broker."""
-    return devices.encode_readings(devices.ble_poll_readings(*_inputs(spark, data_dir)))
+def _publish(payloads: DataFrame, out_dir: str) -> None:
+    sinks.publish(sinks.as_records(payloads, READINGS_TOPIC, "payload"), READINGS_TOPIC, out_dir)
+
+
+def encode_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each complete poll's reading as a JSON payload, published unkeyed to the readings topic in ``out_dir``."""
+    payloads = written(devices.encode_readings(devices.ble_poll_readings(*_inputs(spark, data_dir))))
+    _publish(payloads, out_dir or run_dir(spark, "encode_readings"))
+    return payloads
+
+
+def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maker and revisions of each polled tag, to plan updates."""
+    _, reads, catalog = _inputs(spark, data_dir)
+    return devices.tag_inventory(reads, catalog)
+
+
+def gateway_assignment(spark: SparkSession, data_dir: str, name: str = devices.PRODUCT_NAME) -> DataFrame:
+    """The gateway that hears each selected tag best, so that only one polls it."""
+    return devices.gateway_assignment(read_table(spark, data_dir, "ble_scans"), name)
 
 
 def ble_device_board(spark: SparkSession, data_dir: str) -> DataFrame:

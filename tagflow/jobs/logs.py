@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.operators import metrics, monitoring
+from tagflow.session import run_dir
 from tagflow.sources import log as logsrc
 from tagflow.sources.tables import read_table, table_path
 
@@ -37,10 +38,15 @@ def log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return logsrc.log_dedup(read_table(spark, data_dir, "reading_log"))
 
 
-def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading-log values as UTF-8 text, with a ``decodable`` mark per record."""
-    log = read_table(spark, data_dir, "reading_log")
-    return metrics.decode_payload(log).select("topic", "partition", "offset", "payload", "decodable")
+def decode_payload(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Reading-log values as UTF-8 text, with a ``decodable`` mark per record.
+
+    Records that can't be decoded are also written, unchanged, to ``rejects_dir`` (by default a new
+    one in the shared folder).
+    """
+    decoded = metrics.decode_payload(read_table(spark, data_dir, "reading_log"))
+    metrics.split_decodable(decoded)[1].drop("payload", "decodable").write.parquet(rejects_dir or run_dir(spark, "decode_payload") + "/rejects")
+    return decoded.select("topic", "partition", "offset", "payload", "decodable")
 
 
 def parse_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:

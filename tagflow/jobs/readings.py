@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.operators import board, readings
+from tagflow.operators.layout import written
+from tagflow.session import run_dir
 from tagflow.sources.tables import read_table
 
 # Search text used by the board search jobs: the middle of a tag's EUI-64 id, upper case.
 BOARD_SEARCH_TEXT = "FF:FE:00"
 
 
-def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict per log position: valid, or the reason it is rejected."""
-    return readings.validate_readings(read_table(spark, data_dir, "reading_log"))
+def validate_readings(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """A verdict per log position: valid, or the reason it is rejected.
+
+    Rejects are also written to ``rejects_dir`` (by default a new one in the shared folder), with
+    their position and reason. Messages are judged once for both.
+    """
+    verdicts = written(readings.validate_readings(read_table(spark, data_dir, "reading_log")))
+    readings.split_rejects(verdicts)[1].drop("is_valid").write.parquet(rejects_dir or run_dir(spark, "validate_readings") + "/rejects")
+    return verdicts
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:

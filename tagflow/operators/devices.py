@@ -34,6 +34,20 @@ def select_devices(scans: DataFrame, name: str = PRODUCT_NAME) -> DataFrame:
     return scans.filter(F.col("name") == F.lit(name)).select("address").distinct()
 
 
+def gateway_assignment(scans: DataFrame, name: str = PRODUCT_NAME) -> DataFrame:
+    """The gateway that hears each selected device best: ``address, gateway, average_rssi, sightings, gateways``.
+
+    All scan rows of a device count, whatever name they show; equal rows count once. The highest
+    mean signal wins (none at all is last), then more sightings, then the gateway's name.
+    """
+    selected = bounded_broadcast(select_devices(scans, name), SELECTED_MAX_ROWS)
+    heard = scans.join(selected, "address", "left_semi").distinct().groupBy("address", "gateway").agg(
+        F.avg("rssi").alias("average_rssi"), F.count("*").alias("sightings"))
+    order = F.struct(F.col("average_rssi").isNull(), -F.col("average_rssi"), -F.col("sightings"), F.col("gateway"))
+    best = F.min_by(F.struct("gateway", "average_rssi", "sightings"), order)
+    return heard.groupBy("address").agg(best.alias("_best"), F.count("*").alias("gateways")).select("address", "_best.*", "gateways")
+
+
 def normalize_uuids(reads: DataFrame, column: str = "uuid", out: str = "uuid_norm") -> DataFrame:
     """Add the canonical form of ``column`` as ``out`` (null when it is not a UUID)."""
     return reads.withColumn(out, normalize_uuid(F.col(column)))
@@ -81,6 +95,33 @@ def assemble_readings(resolved: DataFrame, with_time: bool = False) -> DataFrame
     return resolved.groupBy("poll_id").agg(*aggs)
 
 
+# Columns of the inventory and the characteristics that they come from.
+INVENTORY = {
+    "system_id": "System ID",
+    "model_number": "Model Number String",
+    "manufacturer": "Manufacturer Name String",
+    "firmware": "Firmware Revision String",
+    "hardware": "Hardware Revision String",
+    "software": "Software Revision String",
+}
+
+
+def tag_inventory(reads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each polled tag with its maker and revisions, its number of ``polls`` and ``last_read_at``.
+
+    Each column takes the tag's latest read with a buffer (of equally late ones, that of the
+    higher poll id), whether or not the other columns have one from the same poll. Reads are
+    first reduced to one row a poll, so that a tag with many polls sends little.
+    """
+    names = bounded_broadcast(catalog.where(F.col("name").isin(list(INVENTORY.values()))).select(F.col("uuid").alias("uuid_norm"), "name"), CATALOG_MAX_ROWS)
+    named = normalize_uuids(reads).join(names, "uuid_norm", "left")
+    held = {c: F.when((F.col("name") == name) & F.col("raw").isNotNull(), F.struct("read_at", "poll_id", "raw")) for c, name in INVENTORY.items()}
+    polls = named.groupBy("address", "poll_id").agg(F.max("read_at").alias("last_read_at"), *[F.max(x).alias(c) for c, x in held.items()])
+    tags = polls.groupBy("address").agg(F.count("*").alias("polls"), F.max("last_read_at").alias("last_read_at"), *[F.max(c).alias(c) for c in INVENTORY])
+    text = lambda c: (reversed_hex_id if c == "system_id" else latin1_text)(F.col(c)["raw"]).alias(c)
+    return tags.select("address", *map(text, INVENTORY), "polls", "last_read_at")
+
+
 def decode_polls(assembled: DataFrame) -> DataFrame:
     """Decode each raw buffer; no calibration, so measurements are raw counts.
 

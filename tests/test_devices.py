@@ -144,3 +144,59 @@ def test_relay_records_by_charset(spark):
         records, rejects = relay_records(rows, "t", charset)
         assert records.count() == kept and rejects.count() == 4 - kept
         assert {r["topic"] for r in records.collect()} == {"t"}
+
+
+def test_jobs_write_what_they_publish_and_reject(spark, odd, tmp_path):
+    from tagflow.jobs import logs, readings
+    from tagflow.sources import sinks
+
+    payloads = jobs.encode_readings(spark, odd, str(tmp_path / "p"))
+    published = sinks.read_batches(spark, str(tmp_path / "p" / "topic=readings"), "topic string, key binary, value binary").collect()
+    assert sorted(bytes(r["value"]).decode() for r in published) == sorted(r["payload"] for r in payloads.collect())
+    assert all(r["key"] is None for r in published) and published
+    assert jobs.ble_poll_readings(spark, odd, str(tmp_path / "b")).count() == len(published)
+    assert spark.read.parquet(str(tmp_path / "b" / "dropped_polls")).count() == jobs.dropped_polls(spark, odd).count()
+
+    logs.decode_payload(spark, odd, str(tmp_path / "d"))
+    undecodable = [r["offset"] for r in brute.rows(odd, "reading_log") if r["value"] is not None and brute.utf8(r["value"]) is None]
+    assert sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "d")).collect()) == sorted(undecodable)
+    readings.validate_readings(spark, odd, str(tmp_path / "v"))
+    reasons = sorted((r["offset"], brute.judge(r["value"])[2]) for r in brute.positions(brute.rows(odd, "reading_log")) if brute.judge(r["value"])[2])
+    assert sorted((r["offset"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "v")).collect()) == reasons
+
+
+def test_tag_inventory_against_brute_force(spark, odd):
+    names = {r["uuid"]: r["name"] for r in brute.rows(odd, "gatt_catalog")}
+    latest, polls, last = {}, {}, {}
+    for r in brute.rows(odd, "ble_reads"):
+        own = r["address"]
+        polls.setdefault(own, set()).add(r["poll_id"])
+        last[own] = max(last.get(own, r["read_at"]), r["read_at"])
+        key, at = (own, names.get(brute.norm_uuid(r["uuid"]))), (r["read_at"], r["poll_id"], r["raw"])
+        if r["raw"] is not None and at > latest.get(key, at[:0]):
+            latest[key] = at
+    found = jobs.tag_inventory(spark, odd).collect()
+    assert {r["address"] for r in found} == set(polls) and len(found) == len(polls)
+    for r in found:
+        assert r["polls"] == len(polls[r["address"]]) and r["last_read_at"] == last[r["address"]].replace(tzinfo=None)
+        for column, name in devices.INVENTORY.items():
+            raw = latest.get((r["address"], name), (None,) * 3)[2]
+            text = None if raw is None else ":".join(f"{b:02x}" for b in raw[::-1]) if column == "system_id" else raw.decode("latin-1")
+            assert r[column] == text
+
+
+def test_gateway_assignment_against_brute_force(spark, odd):
+    scans = {tuple(r.items()) for r in brute.rows(odd, "ble_scans")}
+    heard = {}
+    for r in map(dict, scans):
+        heard.setdefault(r["address"], {}).setdefault(r["gateway"], []).append(r["rssi"])
+    expected = set()
+    for address in {r["address"] for r in map(dict, scans) if r["name"] == "Demo Tag"}:
+        order = []
+        for gateway, own in heard[address].items():
+            known = [x for x in own if x is not None]
+            mean = sum(known) / len(known) if known else None
+            order.append((mean is None, -(mean or 0), -len(own), gateway, mean))
+        _, _, sightings, gateway, mean = min(order)
+        expected.add((address, gateway, mean, -sightings, len(order)))
+    assert {tuple(r) for r in jobs.gateway_assignment(spark, odd).collect()} == expected

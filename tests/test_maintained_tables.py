@@ -22,7 +22,7 @@ from tagflow.sources.tables import read_table
 from tagflow.streaming import devices as sdevices
 from tagflow.streaming import history, relay, replay
 from tagflow.streaming import readings as sreadings
-from tagflow.streaming.runner import drain
+from tagflow.streaming.runner import drain, stop
 from test_streaming import _drop, _message, _received
 
 
@@ -229,3 +229,22 @@ def test_very_large_numbers_stay_in_the_history(spark):
     parts = history.added(history.hourly_parts(typed), history.hourly_parts(typed.limit(0)))
     found = {r["measurement"]: (r["samples"], float(r["total"]) + r["rest"]) for r in parts.select("*", F.lit(1)).collect()}
     assert found == {"battery_level": (1, 1.0), "ambient_temperature": (2, 1e25), "humidity": (1, 2.0), "light": (1, 4.0)}
+
+
+def test_stop_ends_the_query_and_then_the_session(spark, tmp_path):
+    _drop(spark, tmp_path / "log", "1", [_message("a", 0, 1)])
+    stream = logsrc.topic_source(spark, f"{tmp_path}/log/*", streaming=True)
+    query = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="1 second").start()
+
+    class Session:
+        """Stands in for the session, which other tests still need."""
+
+        stopped = False
+
+        def stop(self) -> None:
+            assert not query.isActive
+            self.stopped = True
+
+    session = Session()
+    stop(query, session)
+    assert session.stopped and query.exception() is None
