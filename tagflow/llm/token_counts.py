@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from math import log
 
@@ -60,8 +61,9 @@ class PrefixTrie:
     def clear(self) -> None:
         #: The node behind each (node, character), both in one integer.
         self.next: dict[int, int] = {}
-        self.best = [0.0]
-        self.tokens = [0]
+        # Arrays, because the garbage collector would walk through lists of this length again and again.
+        self.best = array("d", [0.0])
+        self.tokens = array("q", [0])
 
     def __len__(self) -> int:
         return len(self.best)
@@ -81,23 +83,27 @@ class PrefixTrie:
     def _extend(self, word: str, path: list[int]) -> None:
         """Score the prefixes of ``word`` that are longer than ``path``."""
         endings, best, tokens = self.endings, self.best, self.tokens
+        # Scores and counts along the path are at hand in lists of their own.
+        scores, counts, node = [best[n] for n in path], [tokens[n] for n in path], path[-1]
         for last in range(len(path) - 1, len(word)):
-            before = path[last]
-            n_bytes = 1 if word[last] < "\x80" else len(word[last].encode("utf-8", "surrogatepass"))
-            most, count = best[before] + n_bytes * self.byte_score, tokens[before] + n_bytes
-            start, score = last, endings.get(word[last])
+            char = word[last]
+            n_bytes = 1 if char < "\x80" else len(char.encode("utf-8", "surrogatepass"))
+            most, count = scores[last] + n_bytes * self.byte_score, counts[last] + n_bytes
+            start, score = last, endings.get(char)
             while score is not None:
-                score += best[path[start]]
+                score += scores[start]
                 if score > most:
-                    most, count = score, tokens[path[start]] + 1
+                    most, count = score, counts[start] + 1
                 if not start:
                     break
                 start -= 1
                 score = endings.get(word[start:last + 1])
-            self.next[before << 21 | ord(word[last])] = len(best)
-            path.append(len(best))
+            self.next[node << 21 | ord(char)] = node = len(best)
             best.append(most)
             tokens.append(count)
+            scores.append(most)
+            counts.append(count)
+        path.append(node)
 
 
 def _counts_in_batches(batches: Iterator[pd.Series], scores: dict[str, float]) -> Iterator[pd.Series]:
