@@ -76,7 +76,7 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Message]], s
     stretch it takes, its text's place in it, and whether the loss covers that text (it has
     the role ``loss_role``). Null roles and texts count as empty, null turns come
     first, and of equal turns the smaller role and text does. Repeated rows are turns
-    of their own. Tasks read sorted rows and hold one conversation at a time.
+    of their own; rows without a ``conv_id`` belong to no conversation and are left out. Tasks read sorted rows and hold one conversation at a time.
     """
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv, messages = None, []
