@@ -12,6 +12,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,34 +32,51 @@ def _modulo(total: Column) -> Column:
     return total.bitwiseAND(F.lit(LOW))
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "vector") -> DataFrame:
-    """``docs`` with the fingerprint of a text column added as an array of numbers below 2**32.
+def fingerprint(text: Column) -> Column:
+    """Fingerprint of a text as an array of numbers below 2**32.
 
     The first number counts word runs, the next four sum the hashes of whole
     paragraphs, the others count hash bits of word runs. Null counts as empty.
-    A row is summed on its own, also if it repeats another one.
+    All of it is computed within the row, so nothing is shuffled.
     """
-    whole = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
-    parts = [lambda h: h["a"].bitwiseAND(F.lit(LOW)), lambda h: F.shiftrightunsigned(h["a"], 32),
-             lambda h: h["b"].bitwiseAND(F.lit(LOW)), lambda h: F.shiftrightunsigned(h["b"], 32)]
-    total = lambda part: _modulo(F.aggregate("_whole", F.lit(0).cast("long"), lambda n, h: n + part(h)))
-    sums = [total(part) for part in parts]
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_RUN), F.lit(1))
-
-    # Sums are made before the runs become rows, or they would be made anew for each run.
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_whole", whole).withColumn("_sums", F.array(*sums))
-    kept = [c for c in docs.columns if c != text]
-    rows = rows.select("_row", *kept, "_sums", F.posexplode_outer(runs).alias("_at", "_run"))
-    rows = rows.select("_row", *kept, "_sums", F.floor(F.col("_at") / RUNS_PER_PART).alias("_part"),
-                       F.when(F.col("_run").isNotNull(), F.xxhash64("_run")).alias("_hash"))
-    in_bytes, in_halves = F.lit(0x0101010101010101), F.lit(0xFF << 32 | 0xFF)
-    counted = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(in_bytes)).alias(f"_b{i}") for i in range(8)]
-    parts = rows.groupBy("_row", *kept, "_sums", "_part").agg(F.count("_hash").alias("_n"), *counted)
-    bits = [F.sum(F.shiftrightunsigned(f"_b{i % 8}", i // 8 * 8).bitwiseAND(in_halves)).alias(f"_{i}") for i in range(N_SUMS)]
-    added = parts.groupBy("_row", *kept, "_sums").agg(F.sum("_n").alias("_n"), *bits)
-    count = lambda i: F.coalesce(F.col(f"_{i}"), F.lit(0).cast("long"))
-    halves = [half for i in range(N_SUMS) for half in (_modulo(count(i)), F.shiftrightunsigned(count(i), 32))]
-    return added.select(*kept, F.concat(F.array(_modulo(F.col("_n"))), "_sums", F.array(*halves)).alias(name))
+    zero = F.lit(0).cast("long")
+    total = lambda numbers, part: F.aggregate(numbers, zero, lambda n, x: n + part(x))
+    text = F.coalesce(text, F.lit(""))
+
+    def whole_sums(hashes: Column) -> Column:
+        return F.array(*[_modulo(total(hashes, part)) for part in (
+            lambda h: h["a"].bitwiseAND(F.lit(LOW)), lambda h: F.shiftrightunsigned(h["a"], 32),
+            lambda h: h["b"].bitwiseAND(F.lit(LOW)), lambda h: F.shiftrightunsigned(h["b"], 32))])
+
+    def in_bytes(hashes: Column) -> Column:
+        places = F.lit(0x0101010101010101)
+        return F.array(*[total(hashes, lambda h, i=i: F.shiftrightunsigned(h, i).bitwiseAND(places)) for i in range(8)])
+
+    def bit_sums(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(RUNS_PER_PART))
+        return _once(F.transform(starts, lambda at: in_bytes(F.slice(hashes, at, F.lit(RUNS_PER_PART)))), lambda parts: F.concat(
+            F.array(F.size(hashes).cast("long")), *[_halves(total(parts, lambda p, i=i: F.shiftrightunsigned(
+                F.get(p, F.lit(i % 8)), i // 8 * 8).bitwiseAND(F.lit(0xFF << 32 | 0xFF)))) for i in range(N_SUMS)]))
+
+    paragraphs = F.transform(F.split(text, "\n"), lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
+    runs = F.transform(F.regexp_extract_all(text, F.lit(WORD_RUN), F.lit(1)), lambda run: F.xxhash64(run))
+    return _once(F.struct(_once(paragraphs, whole_sums).alias("whole"), _once(runs, bit_sums).alias("bits")),
+                 lambda s: F.concat(F.slice(s["bits"], 1, 1), s["whole"], F.slice(s["bits"], 2, 2 * N_SUMS)))
+
+
+def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "vector") -> DataFrame:
+    """``docs`` with a text column replaced by its fingerprint."""
+    return docs.select(*[c for c in docs.columns if c != text], fingerprint(F.col(text)).alias(name))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used: as the one element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _halves(total: Column) -> Column:
+    """The two 32-bit numbers of a 64-bit one, the lower first."""
+    return _once(total, lambda n: F.array(_modulo(n), F.shiftrightunsigned(n, 32)))
 
 
 def add(a: Column, b: Column) -> Column:
@@ -94,4 +113,4 @@ def likeness(a: Column, b: Column) -> Column:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, as text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return with_fingerprint(docs).select("doc_id", as_text(F.col("vector")).alias("fingerprint"))
+    return docs.select("doc_id", as_text(fingerprint(F.col("text"))).alias("fingerprint"))
