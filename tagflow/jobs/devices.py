@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.operators import devices
 from tagflow.operators.layout import written
+from tagflow.plans import polls
+from tagflow.schemas import READING_FIELDS
 from tagflow.session import run_dir
 from tagflow.sources import sinks
 from tagflow.sources.tables import read_table
@@ -87,6 +89,14 @@ def encode_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return payloads
 
 
+def ble_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The readings table after each selected tag's polls went through broker and log into it, all under ``out_dir``."""
+    out_dir = out_dir or run_dir(spark, "ble_to_store")
+    stored = polls.ble_to_store(*_inputs(spark, data_dir), read_table(spark, data_dir, "reading_store"),
+                                f"{out_dir}/broker", f"{out_dir}/log", f"{out_dir}/table", READINGS_TOPIC)
+    return stored.select(*READING_FIELDS)
+
+
 def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maker and revisions of each polled tag, to plan updates."""
     _, reads, catalog = _inputs(spark, data_dir)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.operators import board, readings
+from tagflow.functions.json_text import json_object
+from tagflow.operators import board, readings, repair
 from tagflow.operators.layout import written
+from tagflow.schemas import READING_FIELDS
 from tagflow.session import run_dir
+from tagflow.sources import sinks
 from tagflow.sources.tables import read_table
 
 # Search text used by the board search jobs: the middle of a tag's EUI-64 id, upper case.
 BOARD_SEARCH_TEXT = "FF:FE:00"
+# Topic to which repaired readings are published.
+REPAIRED_TOPIC = "readings.repaired"
 
 
 def validate_readings(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
@@ -39,6 +44,20 @@ def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.typed_readings(read_table(spark, data_dir, "reading_log"))
 
 
+def rejected_reading_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings recovered from rejected messages, with their log position.
+
+    In ``out_dir`` (by default a new one in the shared folder) they are also published as valid
+    payloads, and ``quarantine`` keeps position and reason of the messages beyond repair.
+    """
+    out_dir = out_dir or run_dir(spark, "rejected_reading_repair")
+    tried = written(repair.repair_rejects(read_table(spark, data_dir, "reading_log")))
+    repaired = tried.where("repaired").select(*readings.POSITION, *READING_FIELDS)
+    sinks.publish(sinks.as_records(repaired.select(json_object(READING_FIELDS).alias("value")), REPAIRED_TOPIC), REPAIRED_TOPIC, out_dir)
+    tried.where("not repaired").select(*readings.POSITION, "reason").write.parquet(f"{out_dir}/quarantine")
+    return repaired
+
+
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's last valid reading in the log."""
     return readings.latest_readings(read_table(spark, data_dir, "reading_log"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.operators import readings, series
+from tagflow.operators import battery, readings, series
 from tagflow.sources.tables import read_table
 
 
@@ -25,3 +25,8 @@ def battery_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_smoothed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's current smoothed measurements and projected battery."""
     return series.latest_smoothed_readings(_typed(spark, data_dir))
+
+
+def battery_replacement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device's battery will be empty, from the levels that it reported since it was new."""
+    return battery.battery_forecast(readings.typed_messages(read_table(spark, data_dir, "reading_log"), "timestamp"))

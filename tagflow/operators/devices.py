@@ -188,7 +188,9 @@ def ble_poll_readings(scans: DataFrame, reads: DataFrame, catalog: DataFrame, na
     then decode and render in the same stage.
     """
     selected = selected_device_reads(reads, scans, name)
-    assembled = assemble_readings(resolve_characteristics(selected, catalog), with_time=with_time)
+    # A poll's time is that of its earliest read, also of a characteristic that feeds no field.
+    resolved = resolve_characteristics(selected, catalog, how="left" if with_time else "inner")
+    assembled = assemble_readings(resolved, with_time=with_time)
     return render_readings(decode_polls(assembled))
 
 

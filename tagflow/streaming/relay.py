@@ -27,9 +27,12 @@ from tagflow.streaming.runner import with_trigger
 
 
 def with_log_position(records: DataFrame, first_offset: int, received_at: str = "received_at",
-                      keep: list[str] | None = None) -> DataFrame:
-    """Give relayed records a partition, an offset and a timestamp (file transport)."""
-    return records.orderBy(received_at).select(
+                      keep: list[str] | None = None, then_by: list[str] | None = None) -> DataFrame:
+    """Give relayed records a partition, an offset and a timestamp (file transport).
+
+    Offsets rise with ``received_at``, and among equal times with the columns ``then_by``.
+    """
+    return records.orderBy(received_at, *(then_by or [])).select(
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
         (F.lit(first_offset).cast("long") + F.monotonically_increasing_id()).alias("offset"),
