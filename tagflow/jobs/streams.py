@@ -17,6 +17,7 @@ from tagflow.sources import log as logsrc
 from tagflow.sources import store as storesrc
 from tagflow.sources.sinks import read_batches
 from tagflow.sources.tables import read_table, table_path
+from tagflow.streaming import alarms as salarms
 from tagflow.streaming import devices as sdevices
 from tagflow.streaming import history as shistory
 from tagflow.streaming import metrics as smetrics
@@ -138,6 +139,13 @@ def stream_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return shistory.hourly_history(spark, run + "/history")
 
 
+def stream_range_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms for measurements outside their indoor range, opened and closed while the log streams in."""
+    run = run_dir(spark, "stream_range_alarms")
+    drain(salarms.stream_range_alarms(spark, table_path(data_dir, "reading_log"), run + "/alarms", run + "/ck"))
+    return salarms.range_alarms(spark, run + "/alarms")
+
+
 def mqtt_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox readings relayed to the log when they are valid UTF-8."""
     run = run_dir(spark, "mqtt_log_relay")
