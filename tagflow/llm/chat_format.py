@@ -76,8 +76,14 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Message]], s
     stretch it takes, its text's place in it, and whether the loss covers that text (it has
     the role ``loss_role``). Null roles and texts count as empty, null turns come
     first, and of equal turns the smaller role and text does. Repeated rows are turns
-    of their own; rows without a ``conv_id`` belong to no conversation and are left out. Tasks read sorted rows and hold one conversation at a time.
+    of their own. A row without a ``conv_id`` is a conversation by itself, with a null ``conv_id`` in the
+    result too. Tasks read sorted rows and hold one conversation at a time.
     """
+    def lone_turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(None, *format_turns([{"role": role, "text": text}], template, loss_role)) for role, text in zip(batch["role"], batch["text"], strict=True)]
+            yield pd.DataFrame(found, columns=["conv_id", "formatted", "keeps_history", "turns"])
+
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv, messages = None, []
 
@@ -94,9 +100,11 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Message]], s
         if messages:
             yield done()
 
-    rows = turns.where("conv_id is not null").select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select(
-        "conv_id", "role", "text").mapInPandas(formatted, FORMATTED)
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    whole = rows.where("conv_id is not null").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    # Lone turns stay where they are, or a null would bring them all to one task.
+    lone = rows.where("conv_id is null").select("role", "text").mapInPandas(lone_turns, FORMATTED)
+    return whole.select("conv_id", "role", "text").mapInPandas(formatted, FORMATTED).union(lone)
 
 
 def turn_digests(formatted: DataFrame) -> DataFrame:
@@ -116,7 +124,8 @@ def turn_digests(formatted: DataFrame) -> DataFrame:
             for conv, text, spans in zip(batch["conv_id"], batch["formatted"], batch["turns"], strict=True):
                 turns = [read_turn(text[s["start"]:s["end"]], s["text_start"] - s["start"], s["text_end"] - s["start"]) for s in spans]
                 loss = "".join(unescape(text[s["text_start"]:s["text_end"]]) for s in spans if s["in_loss"])
-                found.append((conv, len(turns), digest("".join(f"{role}\n{said}\n" for role, said in turns)), len(loss), digest(loss), len(text)))
-            yield pd.DataFrame(found, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+                found.append((None if pd.isna(conv) else int(conv), len(turns), digest("".join(f"{role}\n{said}\n" for role, said in turns)), len(loss), digest(loss), len(text)))
+            digested = pd.DataFrame(found, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            yield digested.astype({"conv_id": "Int64"})
 
     return formatted.mapInPandas(digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
