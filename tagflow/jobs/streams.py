@@ -40,11 +40,11 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every parsed reading of the log into a new version of the table."""
-    table = run_dir(spark, "reading_store_ingest") + "/table"
-    out = storeplan.reading_store_ingest(read_table(spark, data_dir, "reading_store"),
-                                         read_table(spark, data_dir, "reading_log"), table)
-    return out.select(*storeplan.STORE_OUTPUT)
+    """Consume the log and store every parsed reading; a checkpoint keeps what has been consumed."""
+    run = run_dir(spark, "reading_store_ingest")
+    drain(sreadings.stream_store_ingest(spark, table_path(data_dir, "reading_log"), read_table(spark, data_dir, "reading_store"),
+                                        run + "/table", run + "/ck"))
+    return storesrc.snapshot_scan(spark, run + "/table").select(*storeplan.STORE_OUTPUT)
 
 
 def reading_log_backfill(spark: SparkSession, data_dir: str, starts=None) -> DataFrame:

@@ -50,6 +50,23 @@ def reject_counts_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     return sinks.read_last_batch(spark, sink_dir, "topic string, reason string, rejected long")
 
 
+def stream_store_ingest(spark: SparkSession, log_path: str, store: DataFrame, table_dir: str, checkpoint: str, topics: Iterable[str] | None = None,
+                        trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Store every parsed reading of the log stream, without further validation; a newer message for a device replaces its row.
+
+    The checkpoint keeps what has been consumed, so a restart goes on from there. A replayed batch
+    finds its version of the table and changes nothing.
+    """
+    seed_table(store, table_dir)
+    stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        commit_merge(batch.sparkSession, table_dir, readings.storable_messages(batch), batch_source(batch.sparkSession, batch_id))
+
+    writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def validated_reading_ingest(spark: SparkSession, log_path: str, store: DataFrame, table_dir: str,
                              quarantine_dir: str, checkpoint: str, topics: Iterable[str] | None = None,
                              trigger: str | None = "5 seconds", board_export_dir: str | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import brute
 from tagflow.operators.archive import archive_documents
 from tagflow.operators.readings import valid_messages
-from tagflow.plans.store import commit_merge, seed_table
+from tagflow.plans.store import commit_merge, reading_store_ingest, seed_table
 from tagflow.schemas import INBOX_SCHEMA, READ_SCHEMA, RECORD_SCHEMA, STORE_SCHEMA
 from tagflow.sources import log as logsrc
 from tagflow.sources import positions, sinks, store
@@ -203,6 +203,20 @@ def test_late_reads_correct_and_withdraw_a_report(spark, odd, tmp_path):
     assert report(read(1, "humidity", 0), read(3, "light", 500)) == {2: [f for f in brute.FIELDS if f != "light"]}
 
 
+def test_store_ingest_goes_on_from_its_checkpoint(spark, odd, tmp_path):
+    log, held = pq.read_table(f"{odd}/reading_log.parquet"), read_table(spark, odd, "reading_store")
+    table = str(tmp_path / "t")
+    for part in _thirds(log.num_rows):
+        _arrive(log, tmp_path / "log", [part])
+        drain(sreadings.stream_store_ingest(spark, str(tmp_path / "log"), held, table, str(tmp_path / "ck")))
+    n = len(store.committed_versions(spark, table))
+    drain(sreadings.stream_store_ingest(spark, str(tmp_path / "log"), held, table, str(tmp_path / "ck")))
+    assert n == 4 and len(store.committed_versions(spark, table)) == n
+    rows = lambda df: {tuple(r) for r in df.select(*brute.FIELDS, "seq").collect()}
+    at_once = reading_store_ingest(held, read_table(spark, odd, "reading_log"), str(tmp_path / "once"))
+    assert rows(store.snapshot_scan(spark, table)) == rows(at_once)
+
+
 def test_hourly_history_does_not_depend_on_batches(spark, odd, tmp_path):
     table = pq.read_table(f"{odd}/reading_log.parquet")
     run = lambda: drain(history.stream_hourly_history(spark, str(tmp_path / "log"), str(tmp_path / "t"), str(tmp_path / "ck"), max_files_per_trigger=1)).stop()
