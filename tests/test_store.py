@@ -32,6 +32,23 @@ def test_snapshot_reads_newest_committed_only(spark, tmp_path):
     assert [r["seq"] for r in store.snapshot_scan(spark, table).collect()] == [2]
 
 
+def test_plain_folder_without_a_mark_is_read(spark, tmp_path):
+    table = tmp_path / "t"
+    _store_rows(spark, [("a", 1), ("b", 2)]).repartition(2).write.parquet(str(table))
+    (table / "_SUCCESS").unlink()
+    assert sorted(r["seq"] for r in store.snapshot_scan(spark, str(table)).collect()) == [1, 2]
+    (table / "_temporary").mkdir()  # a write is still at work
+    with pytest.raises(FileNotFoundError):
+        store.snapshot_scan(spark, str(table))
+
+
+def test_folder_of_uncommitted_versions_is_not_read(spark, tmp_path):
+    table = tmp_path / "t"
+    _store_rows(spark, [("a", 1)]).write.parquet(str(table / "v=00000000000000000000-deadbeef"))
+    with pytest.raises(FileNotFoundError):
+        store.snapshot_scan(spark, str(table))
+
+
 def test_board_columns_and_search(spark):
     rows = _store_rows(spark, [("42", 1), ("142", 4), ("c3:b2:a1", 5), ("ab_%", 6)])
     b = board.device_board(rows)
