@@ -146,6 +146,13 @@ def test_board_export_has_sorted_keys_and_nulls(spark, odd, tmp_path):
         assert obj == {f: src[r["system_id"]][f] for f in brute.FIELDS}
 
 
+def test_board_is_exported_from_a_plain_folder(spark, tmp_path):
+    _store_rows(spark, [("a", 1), ("b", 2)]).repartition(2).write.parquet(str(tmp_path / "t"))
+    (tmp_path / "t" / "_SUCCESS").unlink()
+    out = plan.refresh_board_export(spark, str(tmp_path / "t"), str(tmp_path / "e")).collect()
+    assert sorted(json.loads(r["json"])["system_id"] for r in out) == ["a", "b"]
+
+
 def test_search_devices_job(spark, odd):
     got = {r["system_id"] for r in reading_jobs.search_devices(spark, odd, "ff:fe").collect()}
     assert got == {r["system_id"] for r in brute.rows(odd, "reading_store") if "FF:FE" in r["system_id"].upper()}
