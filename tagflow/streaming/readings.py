@@ -15,7 +15,7 @@ from tagflow.operators.series import ALPHA
 from tagflow.plans.store import N_BUCKETS, batch_source, commit_merge, refresh_board_export, seed_table
 from tagflow.schemas import MEASUREMENTS
 from tagflow.sources import sinks
-from tagflow.sources.log import topic_source
+from tagflow.sources.log import BATCH_BYTES, topic_source
 from tagflow.sources.positions import append_unseen, unseen
 from tagflow.sources.store import merge_buckets, newest_version, snapshot_scan, version_of
 from tagflow.streaming.runner import with_trigger
@@ -80,7 +80,7 @@ def validated_reading_ingest(spark: SparkSession, log_path: str, store: DataFram
     With ``board_export_dir`` the board export is refreshed after each version.
     """
     seed_table(store, table_dir)
-    stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=BATCH_BYTES)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         judged = readings.judge_readings(batch.select(*POSITION, "value")).persist()
