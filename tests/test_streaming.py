@@ -10,19 +10,21 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from tagflow.jobs import devices as device_jobs
 from tagflow.jobs import logs as log_jobs
 from tagflow.jobs import readings as reading_jobs
 from tagflow.operators import devices, readings
-from tagflow.operators.readings import valid_messages
+from tagflow.operators.readings import typed_readings, valid_messages
 from tagflow.plans.store import commit_merge, seed_table
-from tagflow.schemas import INBOX_SCHEMA, RECORD_SCHEMA, STORE_SCHEMA
+from tagflow.schemas import INBOX_SCHEMA, MEASUREMENTS, RECORD_SCHEMA, STORE_SCHEMA
 from tagflow.sources import sinks
 from tagflow.sources.store import snapshot_scan
 from tagflow.sources.tables import read_table
 from tagflow.streaming import devices as sdevices
+from tagflow.streaming import history as shistory
 from tagflow.streaming import metrics as smetrics
 from tagflow.streaming import readings as sreadings
 from tagflow.streaming import relay as srelay
@@ -384,3 +386,21 @@ def test_newest_inbox_reading_replaces_the_stored_one(spark, tmp_path):
     drain(srelay.mqtt_to_store(spark, f"{inbox}/*", store, str(tmp_path / "log"), str(tmp_path / "q"), table, str(tmp_path / "ck")))
     row = snapshot_scan(spark, table).first()
     assert row["light"] == "9 Lux" and row["seq"] > 10_000_000
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, odd, tmp_path, monkeypatch):
+    log = read_table(spark, odd, "reading_log")
+    log.repartition(4).write.parquet(str(tmp_path / "log"))
+    monkeypatch.setattr(sreadings, "BATCH_BYTES", 1)
+    monkeypatch.setattr(shistory, "BATCH_BYTES", 1)
+    paths = [str(tmp_path / name) for name in ("archive", "ck", "table", "quarantine", "ck2", "history", "ck3")]
+    runs = [sreadings.raw_message_archive(spark, str(tmp_path / "log"), *paths[:2]),
+            sreadings.validated_reading_ingest(spark, str(tmp_path / "log"), read_table(spark, odd, "reading_store"), *paths[2:5], trigger="available-now"),
+            shistory.stream_hourly_history(spark, str(tmp_path / "log"), *paths[5:])]
+    for query in runs:
+        drain(query)
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 4
+    assert sreadings.archive_table(spark, paths[0]).count() == log.select("topic", "partition", "offset").distinct().count()
+    samples = shistory.hourly_history(spark, paths[5]).agg(F.sum("samples")).first()[0]
+    numbers = typed_readings(log).select(*[F.count(c) for c in ("battery_level", *MEASUREMENTS)]).first()
+    assert samples == sum(numbers)
