@@ -113,6 +113,22 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str], columns: list[st
     )
 
 
+def newest_and_rejected(log: DataFrame) -> DataFrame:
+    """One row per device with its newest valid ``message``, and one per ``rejected`` message, from one reading of the log.
+
+    Either is a struct, and null in the other's rows: ``message`` has the position and the seven fields,
+    ``rejected`` the position, reason and payload. Valid messages are reduced before they are shuffled, so what
+    comes out grows with devices and rejects, not with the log.
+    """
+    judged = judge_readings(log.select(*POSITION, "value"))
+    valid = F.col("is_valid")
+    message = F.struct("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
+    sides = judged.select(F.when(valid, F.col("system_id")).alias("_device"), F.when(valid, message).alias("message"),
+                          F.when(~valid, F.struct(*POSITION, "reason", "payload")).alias("rejected"))
+    recency = F.struct(*[F.col("message")[c] for c in RECENCY])
+    return sides.groupBy("_device", "rejected").agg(F.max_by("message", recency).alias("message")).select("message", "rejected")
+
+
 def valid_messages(log: DataFrame) -> DataFrame:
     """Valid readings with their position, copies of a position included; payloads are never shuffled."""
     judged = keep_where(judge_readings(log.select(*POSITION, "value")), "is_valid")

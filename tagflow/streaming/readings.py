@@ -83,18 +83,16 @@ def validated_reading_ingest(spark: SparkSession, log_path: str, store: DataFram
     stream = topic_source(spark, log_path, topics, streaming=True, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=BATCH_BYTES)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        judged = readings.judge_readings(batch.select(*POSITION, "value")).persist()
+        # Only what is stored is kept for both writes: a batch's messages are many times as large as its files.
+        kept = readings.newest_and_rejected(batch).persist()
         try:
-            rejects = judged.filter(~F.col("is_valid")).select(*POSITION, "reason", "payload").distinct()
-            sinks.write_batch(rejects, quarantine_dir, batch_id)
-            valid = judged.filter(F.col("is_valid")).select(
-                "topic", "partition", F.col("offset").alias("seq"), *readings.READING_FIELDS)
+            sinks.write_batch(kept.where("rejected is not null").select("rejected.*"), quarantine_dir, batch_id)
             source = batch_source(batch.sparkSession, batch_id)
-            commit_merge(batch.sparkSession, table_dir, valid, source)
+            commit_merge(batch.sparkSession, table_dir, kept.where("message is not null").select("message.*"), source)
             if board_export_dir:
                 refresh_board_export(batch.sparkSession, table_dir, board_export_dir, source)
         finally:
-            judged.unpersist()
+            kept.unpersist()
 
     writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

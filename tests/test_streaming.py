@@ -210,6 +210,20 @@ def test_validated_ingest_equals_batch_merge(spark, odd, tmp_path):
     assert rejects.count() == n_rejects
 
 
+def test_validated_ingest_keeps_one_message_per_device(spark, odd, tmp_path, monkeypatch):
+    merged = []
+
+    def merge(session, table_dir, messages, source):
+        merged.extend(r["system_id"] for r in messages.collect())
+        return commit_merge(session, table_dir, messages, source)
+
+    monkeypatch.setattr(sreadings, "commit_merge", merge)
+    log = f"{odd}/reading_log.parquet"
+    drain(sreadings.validated_reading_ingest(spark, log, read_table(spark, odd, "reading_store"), str(tmp_path / "table"),
+                                             str(tmp_path / "quarantine"), str(tmp_path / "ck"), trigger="available-now"))
+    assert sorted(merged) == sorted(brute.latest_valid(brute.rows(odd, "reading_log")))
+
+
 def test_archive_replay_adds_nothing(spark, odd, tmp_path):
     log = _drop_files(odd, "reading_log", tmp_path / "log", _offset_cuts(odd), "offset", late_copies=100)
     archive = str(tmp_path / "archive")
