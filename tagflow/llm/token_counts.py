@@ -30,6 +30,8 @@ SPACE = "▁"
 IS_WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 #: Texts with so many characters are counted together, which bounds a task's memory.
 PART_CHARS = 1 << 23
+#: Of the distinct words in these, so many characters are scored together: scoring takes many times their room.
+SCORED_CHARS = 1 << 18
 #: Characters are hashed as the digits of a number to this base.
 HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -145,24 +147,33 @@ def _count_words(words: list[str], trie: PrefixTrie) -> np.ndarray:
     return np.add.reduceat(counts, np.flatnonzero(space[starts]))
 
 
-def _count_texts(texts: pd.Series, trie: PrefixTrie) -> np.ndarray:
-    """Token counts of texts; each distinct word is scored once."""
-    split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+def _parts(lengths: np.ndarray, most: int) -> Iterator[slice]:
+    """Neighbours that have about ``most`` characters together."""
+    upto = np.cumsum(lengths, dtype="int64") // most
+    starts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(lengths)]
+    return map(slice, starts[:-1], starts[1:])
+
+
+def _count_texts(texts: pa.Array, trie: PrefixTrie) -> np.ndarray:
+    """Token counts of texts, of which empty ones count as a space; each distinct word is scored once."""
+    split = pc.split_pattern(texts, " ")
     words = split.flatten().dictionary_encode()
     order = pc.sort_indices(words.dictionary)
     counts = np.empty(len(order), "int64")
-    counts[order.to_numpy()] = _count_words(words.dictionary.take(order).to_pylist(), trie)
+    for part in _parts(pc.utf8_length(words.dictionary).to_numpy()[order], SCORED_CHARS):
+        counts[order[part].to_numpy()] = _count_words(words.dictionary.take(order[part]).to_pylist(), trie)
     upto = np.concatenate([[0], np.cumsum(counts[words.indices.to_numpy()])])
-    ends = np.cumsum(pc.list_value_length(split).to_numpy())
-    return np.where(texts.str.len() > 0, np.diff(upto[ends], prepend=0), 0)
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy())
+    return np.diff(upto[ends], prepend=0)
 
 
 def _counts_in_batches(batches: Iterator[pd.Series], scores: dict[str, float]) -> Iterator[pd.Series]:
     trie = PrefixTrie(scores)
     for texts in batches:
-        texts = texts.fillna("")
-        parts = texts.groupby(texts.str.len().cumsum().to_numpy() // PART_CHARS, sort=False)
-        yield pd.Series(np.concatenate([np.zeros(0, "int64"), *[_count_texts(part, trie) for _, part in parts]]), dtype="int64")
+        # Series.str would hold on to its texts until Python's garbage is collected.
+        lengths = texts.map(len, na_action="ignore").to_numpy("int64", na_value=0)
+        counts = [_count_texts(pa.array(texts.iloc[part], pa.large_string()), trie) for part in _parts(lengths, PART_CHARS)]
+        yield pd.Series(np.where(lengths > 0, np.concatenate(counts), 0), dtype="int64")
 
 
 def token_count(text: Column, scores: dict[str, float]) -> Column:
