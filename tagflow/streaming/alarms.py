@@ -26,7 +26,8 @@ from tagflow.streaming.runner import with_trigger
 INDOOR_RANGES = {"ambient_temperature": (18, 24), "humidity": (30, 60), "pressure": (1010, 1020), "light": (100, 500)}
 ALARMS_TOPIC = "readings.alarms"
 
-SERIES = ["topic", "partition", "system_id", "measurement"]
+DEVICE = ["topic", "partition", "system_id"]
+SERIES = [*DEVICE, "measurement"]
 ALARM_SCHEMA = ("topic string, partition int, system_id string, measurement string, opened_seq long, opened_at timestamp, "
                 "closed_seq long, closed_at timestamp, readings long, lowest double, highest double")
 ALARM_COLUMNS = [column.split()[0] for column in ALARM_SCHEMA.split(", ")]
@@ -37,24 +38,30 @@ def follow_alarms(messages: DataFrame, still_open: DataFrame, ranges: Mapping[st
 
     A null measurement is skipped. An alarm that stays open has no ``closed_seq`` and ``closed_at``.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measurement"), F.col(m).alias("value"), (~F.col(m).between(*limits)).alias("outside"))
-                                 for m, limits in ranges.items()]))
-    numbers = messages.select("topic", "partition", "system_id", "seq", "timestamp", values.alias("v")).where("v.value is not null")
-    numbers = numbers.select("topic", "partition", "system_id", "v.measurement", "seq", "timestamp", "v.outside", F.lit(1).cast("long").alias("readings"),
-                             F.col("v.value").alias("lowest"), F.col("v.value").alias("highest"), F.lit(True).alias("is_new")).distinct()
-    carried = still_open.select(*SERIES, F.col("opened_seq").alias("seq"), F.col("opened_at").alias("timestamp"), F.lit(True).alias("outside"),
-                                "readings", "lowest", "highest", F.lit(False).alias("is_new"))
+    in_order = Window.partitionBy(*DEVICE).orderBy("seq")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
     # A run of numbers outside the range and the number behind it that ends it have equally many numbers within the range before them.
-    before = Window.partitionBy(*SERIES).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    runs = numbers.union(carried).withColumn("run", F.count(F.when(~F.col("outside"), 1)).over(before))
-    outside = lambda c: F.when(F.col("outside"), c)
-    at = F.struct("seq", "timestamp")
-    found = runs.groupBy(*SERIES, "run").agg(
-        F.min(outside(at)).alias("opened"), F.min(F.when(~F.col("outside"), at)).alias("closed"), F.sum(outside(F.col("readings"))).alias("readings"),
-        F.min(outside(F.col("lowest"))).alias("lowest"), F.max(outside(F.col("highest"))).alias("highest"), F.min(outside(F.col("is_new"))).alias("is_new"))
-    return found.where("opened is not null").select(
-        *SERIES, F.col("opened.seq").alias("opened_seq"), F.col("opened.timestamp").alias("opened_at"),
-        F.col("closed.seq").alias("closed_seq"), F.col("closed.timestamp").alias("closed_at"), "readings", "lowest", "highest", "is_new")
+    # Messages are dealt out and sorted whole, not once for each measurement.
+    numbers = []
+    for m, limits in ranges.items():
+        outside = ~F.col(m).between(*limits)
+        numbers.append(F.struct(F.lit(m).alias("measurement"), F.col(m).alias("value"), outside.alias("outside"),
+                                F.count(F.when(~outside, 1)).over(before).alias("run"), F.last(outside, ignorenulls=True).over(before).alias("was_outside")))
+    is_copy = F.lag("seq").over(in_order).eqNullSafe(F.col("seq"))
+    followed = messages.select(*DEVICE, "seq", "timestamp", is_copy.alias("is_copy"), F.array(*numbers).alias("numbers")).where("not is_copy")
+    # Other numbers within the range end no alarm. The first of a series may end one from before.
+    told = followed.select(*DEVICE, "seq", "timestamp", F.inline("numbers")).where("value is not null and (outside or coalesce(was_outside, true))")
+    told = told.select(*SERIES, "run", "seq", "timestamp", "outside", F.lit(1).cast("long").alias("readings"),
+                       F.col("value").alias("lowest"), F.col("value").alias("highest"), F.lit(True).alias("is_new"))
+    carried = still_open.select(*SERIES, F.lit(0).cast("long").alias("run"), F.col("opened_seq").alias("seq"), F.col("opened_at").alias("timestamp"),
+                                F.lit(True).alias("outside"), "readings", "lowest", "highest", F.lit(False).alias("is_new"))
+    of_alarm = lambda c: F.when(F.col("outside"), F.col(c))
+    end = F.when(~F.col("outside"), F.col("seq"))
+    found = told.union(carried).groupBy(*SERIES, "run").agg(
+        F.min(of_alarm("seq")).alias("opened_seq"), F.min_by("timestamp", of_alarm("seq")).alias("opened_at"),
+        F.min(end).alias("closed_seq"), F.min_by("timestamp", end).alias("closed_at"), F.sum(of_alarm("readings")).alias("readings"),
+        F.min(of_alarm("lowest")).alias("lowest"), F.max(of_alarm("highest")).alias("highest"), F.min(of_alarm("is_new")).alias("is_new"))
+    return found.where("opened_seq is not null").select(*ALARM_COLUMNS, "is_new")
 
 
 def _events(alarms: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import brute
 import pyarrow.parquet as pq
@@ -47,3 +48,25 @@ def test_alarms_do_not_depend_on_batches_copies_or_restarts(spark, odd, tmp_path
     events = sinks.read_batches(spark, f"{tmp_path}/out/events/topic={alarms.ALARMS_TOPIC}", "topic string, key binary, value binary").collect()
     kinds = [json.loads(e["value"])["event"] for e in events]
     assert (kinds.count("opened"), kinds.count("closed")) == (len(want), sum(a[6] is not None for a in want))
+
+
+TYPED = ("topic string, partition int, seq long, system_id string, ambient_temperature double, humidity double, pressure double, light double, "
+         "timestamp timestamp")
+
+
+def test_messages_are_sorted_whole_and_only_alarms_are_grouped(spark):
+    """Made-up readings: 'a' ends an alarm from before, opens two more and repeats a message; 'b' has one from before and no new number."""
+    at = [datetime(2024, 1, 1, 0, 0, 9 - i) for i in range(9)]  # times needn't follow the offsets
+    heat = {1: 20.0, 2: 25.0, 3: None, 4: 26.0, 5: 21.0, 6: 22.0, 7: 10.0}
+    rows = [("t", 0, seq, "a", x, None, 1015.0, 300.0, at[seq]) for seq, x in heat.items()]
+    rows += [rows[3], rows[4], rows[6], ("t", 0, 8, "b", None, 40.0, 1015.0, 300.0, at[8])]
+    still_open = [("t", 0, device, "ambient_temperature", 0, at[0], None, None, 5, 15.0, 17.0) for device in "ab"]
+    found = alarms.follow_alarms(spark.createDataFrame(rows, TYPED), spark.createDataFrame(still_open, alarms.ALARM_SCHEMA))
+    got = {tuple(r)[2:] for r in found.collect()}
+    assert got == {("a", "ambient_temperature", 0, at[0], 1, at[1], 5, 15.0, 17.0, False),
+                   ("a", "ambient_temperature", 2, at[2], 5, at[5], 2, 25.0, 26.0, True),
+                   ("a", "ambient_temperature", 7, at[7], None, None, 1, 10.0, 10.0, True),
+                   ("b", "ambient_temperature", 0, at[0], None, None, 5, 15.0, 17.0, False)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # Read from the top: numbers are taken apart after the window over whole messages, and are grouped without sorting them.
+    assert plan.index("Generate inline") < plan.index("Window") and "SortAggregate" not in plan
