Smoothing: drop copies where rows are dealt out, not in a shuffle before

Symptom: latest_smoothed_readings shuffled 207 MB and read 347 MB of it back for 0.08 GB of log.
Evidence: all seven fields were shuffled as text to drop copies, read twice (once only to draw ranges), and then shuffled again by device and position.
Fix: copies have equal positions, so they meet in the second shuffle and are dropped there; the first is gone. Rows are kept on local disk until then, so that drawing the ranges doesn't parse messages twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 960 s, shuffle 2.07 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.79 GB, longest task 36 -> 51 s, peak JVM execution memory of a task 369 -> 36 MB; at 6 GB of input CPU 4073 -> 3810 s, shuffle 12.49 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 10.78 GB, longest task 52 -> 63 s, peak JVM execution memory of a task 470 -> 84 MB; with hot keys, at 1 GB of input CPU 878 -> 894 s, shuffle 2.07 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.79 GB, longest task 34 -> 47 s, peak JVM execution memory of a task 369 -> 36 MB.

@@ -9,7 +9,7 @@ from tagflow.sources.tables import read_table
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.typed_readings(read_table(spark, data_dir, "reading_log"))
+    return readings.typed_readings(read_table(spark, data_dir, "reading_log"), with_copies=True)
 
 
 def smooth_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,15 @@ def reading_reject_counts(log: DataFrame) -> DataFrame:
     return rejects.distinct().groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
-def valid_readings(log: DataFrame) -> DataFrame:
-    """Valid messages, one per log position, as ``topic, partition, seq`` and the seven fields."""
+def valid_readings(log: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Valid messages, one per log position, as ``topic, partition, seq`` and the seven fields.
+
+    Removing copies takes a shuffle. ``with_copies`` leaves them in, for callers that bring
+    equal positions together anyway.
+    """
     judged = judge_readings(log.select(*POSITION, "value"))
-    return keep_where(judged, "is_valid").select(
-        "topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS
-    ).distinct()
+    valid = keep_where(judged, "is_valid").select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS)
+    return valid if with_copies else valid.distinct()
 
 
 def _as_numbers(valid: DataFrame, *kept: str) -> DataFrame:
@@ -89,14 +92,14 @@ def typed_messages(log: DataFrame, *kept: str) -> DataFrame:
     return _as_numbers(judged.select("topic", "partition", F.col("offset").alias("seq"), *READING_FIELDS, *kept), *kept)
 
 
-def typed_readings(log: DataFrame) -> DataFrame:
+def typed_readings(log: DataFrame, with_copies: bool = False) -> DataFrame:
     """Valid messages with measurements read as numbers, unit suffixes stripped.
 
     ``battery_level`` is an int when whole and within 32 bits; the four
     measurements are doubles. A value with another unit, extra spaces or no
-    number gives null.
+    number gives null. ``with_copies`` is as for ``valid_readings``.
     """
-    return _as_numbers(valid_readings(log))
+    return _as_numbers(valid_readings(log, with_copies))
 
 
 def latest_per_key(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ device, so no built-in window aggregate computes it. But each row is a linear st
 they lie:
 
 1. Rows are dealt out by ranges of (device, position), so that each task gets about as
-   many, and a device that sends a third of all rows is spread over many tasks.
+   many, and a device that sends a third of all rows is spread over many tasks. Copies of a log
+   position come to stand together, and only the first is kept.
 2. Each task combines the steps of its rows in a tree, all devices of an Arrow batch at
    once. That settles every device that begins in the task. The rows of the first device, which may
    have begun in an earlier task, keep their combined steps.
@@ -24,7 +25,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ ship_by_value(__name__)
 
 ALPHA = 0.2
 BATTERY_DROP = Decimal("0.017")
+ORDER = ["system_id", "seq", "partition", "topic"]
 
 # A scanned row: its number ``k`` in the device's series, the number and level of the first reported
 # battery level so far, and for each measurement the value, to which ``_a`` times the state that enters the task
@@ -67,6 +69,13 @@ def _first_held(held: np.ndarray, series: np.ndarray) -> np.ndarray:
     return np.where(own <= np.arange(len(held)), own, -1)
 
 
+def _is_copy(rows: pd.DataFrame, before: tuple | None) -> np.ndarray:
+    """Whether each row has the position of the one before it; ``before`` is that of the row before the first."""
+    columns = [rows[c].to_numpy() for c in ORDER]
+    same = np.logical_and.reduce([c[1:] == c[:-1] for c in columns])
+    return np.concatenate([[tuple(c[0] for c in columns) == before], same]).astype(bool)
+
+
 def _scan(alpha: float):
     """Scan rows sorted by device and position; a series may go on from one Arrow batch into the next."""
 
@@ -77,7 +86,12 @@ def _scan(alpha: float):
         first_id, device, is_first, k, k0, b0 = None, None, True, 0, None, None
         steps = {m: (1.0, 0.0, None) for m in MEASUREMENTS}
         firsts: dict[str, float | None] = {}
+        position = None
         for rows in batches:
+            if rows.empty:
+                continue
+            is_copy, position = _is_copy(rows, position), tuple(rows[ORDER].iloc[-1])
+            rows = rows[~is_copy]
             if rows.empty:
                 continue
             ids = rows["system_id"].to_numpy()
@@ -175,8 +189,7 @@ def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, initial: DataFr
         rows = rows.unionByName(_state_as_row(initial.join(typed.select("system_id").distinct(), "system_id", "left_semi")))
     spark = typed.sparkSession
     tasks = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    order = ["system_id", "seq", "partition", "topic"]
-    scanned = written(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(_scan(alpha), _SCANNED))
+    scanned = written(rows.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER).mapInPandas(_scan(alpha), _SCANNED))
 
     # One row for each task, whatever the number of rows or devices.
     entering = spark.createDataFrame(_entering(scanned.where("firsts is not null").collect()), _ENTERING)
@@ -205,10 +218,15 @@ def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY
 
     By default a series starts at its first value; with ``seed`` every series
     starts from that value instead, and the first input is smoothed into it. ``tasks`` is the number
-    of tasks that share the rows, by default the session's.
+    of tasks that share the rows, by default the session's. ``typed`` may hold copies of a log position.
     """
-    initial = None if seed is None else seeded_state(typed, seed)
-    return _series_frame(typed, alpha, rate, initial, tasks).drop("_k", "k0", "b0")
+    # Spark draws the ranges from the rows before it deals them out. Kept on disk, they aren't computed a second time.
+    kept = typed.select(*ORDER, "battery_level", *MEASUREMENTS).persist(StorageLevel.DISK_ONLY)
+    try:
+        initial = None if seed is None else seeded_state(kept, seed)
+        return _series_frame(kept, alpha, rate, initial, tasks).drop("_k", "k0", "b0")
+    finally:
+        kept.unpersist()
 
 
 def series_step(typed: DataFrame, state: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP) -> tuple[DataFrame, DataFrame]:

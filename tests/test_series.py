@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from tagflow.jobs import series as jobs
@@ -84,3 +85,20 @@ def test_seeded_smoothing(spark):
     got = {(r["system_id"], r["seq"]): r["light"] for r in series.smooth_readings(_typed(spark, rows), seed=10.0).collect()}
     assert [round(got[("a", s)], 6) for s in (1, 2)] == [12.0, 14.0]
     assert [round(got[("b", s)], 6) for s in (1, 2)] == [10.0, 14.0]
+
+
+def test_copies_are_dropped_where_rows_are_dealt_out(spark, tmp_path):
+    """Made-up messages, each up to five times. The rows are dealt out by position anyway, so copies need no shuffle before."""
+    value = '{{"system_id": "{}", "model_number": "m", "battery_level": "90", "ambient_temperature": "{}", "humidity": "40", "pressure": "1015", "light": "{}"}}'
+    log = [(value.format("ab"[i % 2], 20 + i % 7, i).encode(), "t", i % 3, i) for i in range(60) for _ in range(1 + i % 5)]
+    frame = spark.createDataFrame(log, "value binary, topic string, partition int, offset long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = series.series_state(typed_readings(frame, with_copies=True), tasks=3)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = series.series_state(typed_readings(frame), tasks=3)
+    rounded = lambda rows: sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in rows.collect())
+    assert got.count() == 60 and rounded(got) == rounded(want)
+    frame.withColumns({"key": F.lit(None).cast("binary"), "timestamp": F.lit(0).cast("timestamp"), "timestampType": F.lit(0)}).write.parquet(f"{tmp_path}/reading_log.parquet")
+    assert "Aggregate" not in jobs._typed(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
