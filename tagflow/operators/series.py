Battery projection: deal out battery levels only

Symptom: battery_projection shuffled 207 MB and read 346 MB of it back for 0.08 GB of log.
Evidence: all fields were shuffled to drop copies, and then the four measurements were shuffled again and smoothed, though the projection uses none of them.
Fix: the projection now asks the scan for no measurements, so they are neither converted, shuffled nor smoothed. Copies are dropped in the one shuffle that is left, since the change before this one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 882 s, shuffle 2.06 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.98 GB, longest task 38 -> 47 s, peak JVM execution memory of a task 369 -> 36 MB; at 6 GB of input CPU 4786 -> 3549 s, shuffle 12.46 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 5.92 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 470 -> 84 MB; with hot keys, at 1 GB of input CPU 1065 -> 779 s, shuffle 2.06 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.98 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 369 -> 36 MB.

@@ -20,7 +20,7 @@ comes from the same scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import numpy as np
@@ -40,12 +40,15 @@ ALPHA = 0.2
 BATTERY_DROP = Decimal("0.017")
 ORDER = ["system_id", "seq", "partition", "topic"]
 
-# A scanned row: its number ``k`` in the device's series, the number and level of the first reported
-# battery level so far, and for each measurement the value, to which ``_a`` times the state that enters the task
-# is added. The last row of a task has no position; it holds the state that leaves the task.
-_SCANNED = ("topic string, partition int, seq long, system_id string, battery_level int, k long, k0 long, b0 int, "
-            + ", ".join(f"{m} double, {m}_a double" for m in MEASUREMENTS)
-            + ", task int, is_first boolean, first_id string, firsts array<double>")
+
+def _scanned_schema(measurements: Sequence[str]) -> str:
+    """A scanned row: its number ``k`` in the device's series, the number and level of the first reported
+    battery level so far, and for each measurement the value, to which ``_a`` times the state that enters the task
+    is added. The last row of a task has no position; it holds the state that leaves the task.
+    """
+    return ", ".join(["topic string, partition int, seq long, system_id string, battery_level int, k long, k0 long, b0 int",
+                      *[f"{m} double, {m}_a double" for m in measurements],
+                      "task int, is_first boolean, first_id string, firsts array<double>"])
 
 
 def combined_steps(a: np.ndarray, b: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +79,7 @@ def _is_copy(rows: pd.DataFrame, before: tuple | None) -> np.ndarray:
     return np.concatenate([[tuple(c[0] for c in columns) == before], same]).astype(bool)
 
 
-def _scan(alpha: float):
+def _scan(alpha: float, measurements: Sequence[str]):
     """Scan rows sorted by device and position; a series may go on from one Arrow batch into the next."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +87,7 @@ def _scan(alpha: float):
         # Of the series at hand: its device, whether it is the task's first, its rows and first battery level so
         # far, and for each measurement its combined step and first value (None before there is one).
         first_id, device, is_first, k, k0, b0 = None, None, True, 0, None, None
-        steps = {m: (1.0, 0.0, None) for m in MEASUREMENTS}
+        steps = {m: (1.0, 0.0, None) for m in measurements}
         firsts: dict[str, float | None] = {}
         position = None
         for rows in batches:
@@ -114,7 +117,7 @@ def _scan(alpha: float):
             out = {c: rows[c].to_numpy() for c in ("topic", "partition", "seq", "system_id")}
             out |= {"battery_level": level, "k": number, "k0": first_k, "b0": first_b}
 
-            for m in MEASUREMENTS:
+            for m in measurements:
                 x = rows[m].to_numpy(np.float64, na_value=np.nan)
                 held = ~np.isnan(x)
                 a, b = combined_steps(np.where(held, 1 - alpha, 1.0), np.where(held, alpha * x, 0.0), series)
@@ -139,24 +142,25 @@ def _scan(alpha: float):
             end = {"topic": None, "partition": None, "seq": None, "system_id": device, "battery_level": None, "k": k, "k0": k0, "b0": b0}
             for m, (a, b, first) in steps.items():
                 end |= {m: None if first is None else b if is_first else a * first + b, f"{m}_a": a if is_first else None}
-            yield pd.DataFrame([end | {"task": task, "is_first": is_first, "first_id": first_id, "firsts": [firsts[m] for m in MEASUREMENTS]}])
+            yield pd.DataFrame([end | {"task": task, "is_first": is_first, "first_id": first_id, "firsts": [firsts[m] for m in measurements]}])
 
     return scan
 
 
-_ENTERING = "of_task int, in_k long, in_k0 long, in_b0 int, " + ", ".join(f"{m}_in double, {m}_first double" for m in MEASUREMENTS)
+def _entering_schema(measurements: Sequence[str]) -> str:
+    return ", ".join(["of_task int, in_k long, in_k0 long, in_b0 int", *[f"{m}_in double, {m}_first double" for m in measurements]])
 
 
-def _entering(ends: list) -> list[tuple]:
+def _entering(ends: list, measurements: Sequence[str]) -> list[tuple]:
     """What enters each task's first series, from the states that leave the tasks."""
     rows, last = [], None
     for end in sorted(ends, key=lambda r: r["task"]):
-        before = last if last and last["system_id"] == end["first_id"] else {"k": 0, "k0": None, "b0": None, **dict.fromkeys(MEASUREMENTS)}
-        first = dict(zip(MEASUREMENTS, end["firsts"], strict=True))
-        rows.append((end["task"], before["k"], before["k0"], before["b0"], *[x for m in MEASUREMENTS for x in (before[m], first[m])]))
+        before = last if last and last["system_id"] == end["first_id"] else {"k": 0, "k0": None, "b0": None, **dict.fromkeys(measurements)}
+        first = dict(zip(measurements, end["firsts"], strict=True))
+        rows.append((end["task"], before["k"], before["k0"], before["b0"], *[x for m in measurements for x in (before[m], first[m])]))
         last = end.asDict()
         if end["is_first"]:
-            for m in MEASUREMENTS:
+            for m in measurements:
                 start = first[m] if before[m] is None else before[m]
                 last[m] = before[m] if end[m] is None else end[m] + end[f"{m}_a"] * start
             last["k"] += before["k"]
@@ -182,20 +186,23 @@ def _state_as_row(state: DataFrame) -> DataFrame:
                         F.col("b0").alias("battery_level"), *[F.col(f"s_{m}").alias(m) for m in MEASUREMENTS], F.col("rows").alias("n"), "k0")
 
 
-def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, initial: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
-    rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *MEASUREMENTS,
+def _series_frame(typed: DataFrame, alpha: float, rate: Decimal, initial: DataFrame | None = None, tasks: int | None = None,
+                  measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    rows = typed.select("topic", "partition", "seq", "system_id", "battery_level", *measurements,
                         F.lit(1).cast("long").alias("n"), F.lit(None).cast("long").alias("k0"))
     if initial is not None:
-        rows = rows.unionByName(_state_as_row(initial.join(typed.select("system_id").distinct(), "system_id", "left_semi")))
+        known = initial.join(typed.select("system_id").distinct(), "system_id", "left_semi")
+        rows = rows.unionByName(_state_as_row(known).select(rows.columns))
     spark = typed.sparkSession
     tasks = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    scanned = written(rows.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER).mapInPandas(_scan(alpha), _SCANNED))
+    scanned = written(rows.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER).mapInPandas(_scan(alpha, measurements), _scanned_schema(measurements)))
 
     # One row for each task, whatever the number of rows or devices.
-    entering = spark.createDataFrame(_entering(scanned.where("firsts is not null").collect()), _ENTERING)
+    ends = scanned.where("firsts is not null").collect()
+    entering = spark.createDataFrame(_entering(ends, measurements), _entering_schema(measurements))
     joined = scanned.where("firsts is null").join(F.broadcast(entering), F.col("is_first") & (F.col("task") == F.col("of_task")), "left")
     smoothed = [F.when(F.col(m).isNull(), F.col(f"{m}_in")).otherwise(
-        F.col(m) + F.coalesce(F.col(f"{m}_a") * F.coalesce(f"{m}_in", f"{m}_first"), F.lit(0.0))).alias(m) for m in MEASUREMENTS]
+        F.col(m) + F.coalesce(F.col(f"{m}_a") * F.coalesce(f"{m}_in", f"{m}_first"), F.lit(0.0))).alias(m) for m in measurements]
     before = F.coalesce("in_k", F.lit(0))
     numbered = joined.select("topic", "partition", "seq", "system_id", "battery_level", *smoothed, (F.col("k") + before).alias("_k"),
                              F.coalesce("in_k0", F.col("k0") + before).alias("k0"), F.coalesce("in_b0", "b0").alias("b0"))
@@ -213,18 +220,18 @@ def seeded_state(typed: DataFrame, seed: float) -> DataFrame:
 
 
 def series_state(typed: DataFrame, alpha: float = ALPHA, rate: Decimal = BATTERY_DROP,
-                 seed: float | None = None, tasks: int | None = None) -> DataFrame:
-    """Per row: position, device, reported battery, the four smoothed values and ``expected_battery``.
+                 seed: float | None = None, tasks: int | None = None, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    """Per row: position, device, reported battery, the smoothed ``measurements`` and ``expected_battery``.
 
     By default a series starts at its first value; with ``seed`` every series
     starts from that value instead, and the first input is smoothed into it. ``tasks`` is the number
     of tasks that share the rows, by default the session's. ``typed`` may hold copies of a log position.
     """
     # Spark draws the ranges from the rows before it deals them out. Kept on disk, they aren't computed a second time.
-    kept = typed.select(*ORDER, "battery_level", *MEASUREMENTS).persist(StorageLevel.DISK_ONLY)
+    kept = typed.select(*ORDER, "battery_level", *measurements).persist(StorageLevel.DISK_ONLY)
     try:
         initial = None if seed is None else seeded_state(kept, seed)
-        return _series_frame(kept, alpha, rate, initial, tasks).drop("_k", "k0", "b0")
+        return _series_frame(kept, alpha, rate, initial, tasks, measurements).drop("_k", "k0", "b0")
     finally:
         kept.unpersist()
 
@@ -262,7 +269,7 @@ def battery_projection(typed: DataFrame, rate: Decimal = BATTERY_DROP) -> DataFr
 
     Null before the device's first reported level; no floor at zero.
     """
-    return series_state(typed, rate=rate).select(
+    return series_state(typed, rate=rate, measurements=()).select(
         "topic", "partition", "seq", "system_id", "battery_level", "expected_battery"
     )
 

@@ -102,3 +102,19 @@ def test_copies_are_dropped_where_rows_are_dealt_out(spark, tmp_path):
     assert got.count() == 60 and rounded(got) == rounded(want)
     frame.withColumns({"key": F.lit(None).cast("binary"), "timestamp": F.lit(0).cast("timestamp"), "timestampType": F.lit(0)}).write.parquet(f"{tmp_path}/reading_log.parquet")
     assert "Aggregate" not in jobs._typed(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_battery_projection_deals_out_no_measurements(spark, odd, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(series, "written", lambda df, write=series.written: dealt.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df))
+    typed_rows = brute.typed(brute.rows(odd, "reading_log"))
+    got = {(r["topic"], r["partition"], r["seq"]): r["expected_battery"] for r in jobs.battery_projection(spark, odd).collect()}
+    assert got == {position: e["expected_battery"] for position, e in brute.series(typed_rows).items()}
+    below = dealt[0][dealt[0].index("RepartitionByExpression"):].split("InMemoryRelation")[0]
+    assert "battery_level" in below and not any(m in below for m in brute.MEAS)
+
+
+def test_seeded_battery_without_measurements(spark):
+    rows = [("a", 1, 20.0, None), ("a", 2, 22.0, 90), ("a", 3, None, 80)]
+    got = series.series_state(_typed(spark, rows), seed=10.0, measurements=()).orderBy("seq").collect()
+    assert [r["expected_battery"] for r in got] == [None, Decimal("90.000"), Decimal("89.983")]
